@@ -34,13 +34,24 @@ def utc_date(ms: Column | str) -> Column:
 
 
 def hour_start(ms: Column | str) -> Column:
-    """Epoch milliseconds floored to the UTC hour, as ``TIMESTAMP_NTZ``."""
-    return F.date_trunc("hour", epoch_ms_to_timestamp(ms))
+    """Epoch milliseconds floored to the UTC hour, as ``TIMESTAMP_NTZ``.
+
+    Pure arithmetic: ``date_trunc`` would round-trip through the session
+    time zone and shift wall-clock hours around daylight-saving changes.
+    """
+    hours = F.floor(_c(ms).cast("long") / F.lit(3_600_000)).cast("long")
+    return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
+
+
+def monday_of(day: Column | str) -> Column:
+    """Monday of the ISO week holding a date."""
+    d = _c(day)
+    return F.date_sub(d, F.weekday(d))
 
 
 def week_start(ms: Column | str) -> Column:
     """Monday (date) of the ISO week holding the UTC time of ``ms``."""
-    return F.to_date(F.date_trunc("week", epoch_ms_to_timestamp(ms)))
+    return monday_of(utc_date(ms))
 
 
 def iso_week(ts: Column | str) -> Column:
