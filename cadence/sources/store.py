@@ -104,6 +104,33 @@ class TableStore:
         self._switch(name, versioned)
         return self.read(name)
 
+    def new_version_path(self, name: str) -> tuple[str, str]:
+        """(version, folder) for a version written outside :meth:`write`."""
+        version = f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+        return version, f"{self.root}/{name}/{version}"
+
+    def publish(
+        self,
+        name: str,
+        version: str,
+        path: str,
+        schema: T.StructType,
+        run_id: str | None = None,
+    ) -> DataFrame:
+        """Make an already written Parquet folder the new version of ``name``.
+
+        The folder may hold more columns than ``schema``; only the listed
+        ones are part of the table.
+        """
+        versioned = f"{self.database}.{_ident(name)}__{version}"
+        self.spark.sql(
+            f"CREATE TABLE {versioned} ({schema.toDDL()}) USING parquet LOCATION '{path}'"
+        )
+        rows = self.spark.table(versioned).count()
+        self._record(name, version, path, run_id, None, None, None, schema.toDDL(), rows)
+        self._switch(name, versioned)
+        return self.read(name)
+
     def _record(self, name, version, path, run_id, bucket_by, num_buckets, sort_by, ddl, rows):
         row = [(name, version, path, run_id, bucket_by, num_buckets, sort_by, ddl, rows)]
         (
