@@ -81,6 +81,10 @@ class TableStore:
         writer = df.write.format("parquet").mode("errorifexists").option("path", path)
         if bucket_by is not None:
             n = num_buckets or self.buckets
+            # Hash-partition on the bucket column first so each task holds
+            # exactly one bucket and writes one file for it.
+            df = df.repartition(n, bucket_by)
+            writer = df.write.format("parquet").mode("errorifexists").option("path", path)
             writer = writer.bucketBy(n, bucket_by)
             if sort_cols:
                 writer = writer.sortBy(*sort_cols)
