@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.session import ship_package
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -54,6 +56,7 @@ def normalize_text(col: Column | str) -> Column:
     Arrow-batched pandas UDF.  Callers apply it only to the few rows that
     need it (unmatched plays, distinct catalog keys), never to whole logs.
     """
+    ship_package()
     return _normalize_batch(_c(col))
 
 

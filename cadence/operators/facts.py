@@ -20,12 +20,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLAY_PAGE = "NextSong"
 
 
+def is_play() -> Column:
+    """True on rows that are song plays."""
+    return F.col("page") == F.lit(PLAY_PAGE)
+
+
+def has_user() -> Column:
+    """True on rows of a known account."""
+    return F.col("userId").isNotNull()
+
+
 def plays(log: DataFrame) -> DataFrame:
     """Rows of the activity log that are song plays."""
     return log.where(F.col("page") == F.lit(PLAY_PAGE))

@@ -19,10 +19,9 @@ from cadence.functions.timefn import (
     week_start,
     weekday_flag,
 )
+from cadence.operators.facts import has_user, is_play
 from cadence.sources import tables
 
-NEXT_SONG = F.col("page") == F.lit("NextSong")
-HAS_USER = F.col("userId").isNotNull()
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def daily_active_users(log: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(
             F.countDistinct("userId").cast("long").alias("active_users"),
-            F.countDistinct(F.when(NEXT_SONG, F.col("userId"))).cast("long").alias("listeners"),
+            F.countDistinct(F.when(is_play(), F.col("userId"))).cast("long").alias("listeners"),
             F.count(F.lit(1)).cast("long").alias("actions"),
         )
     )
@@ -69,7 +68,7 @@ def weekly_active_users(log: DataFrame) -> DataFrame:
 def hourly_listening_profile(log: DataFrame) -> DataFrame:
     t = epoch_ms_to_timestamp("ts")
     per = (
-        log.where(NEXT_SONG)
+        log.where(is_play())
         .groupBy(F.hour(t).cast("int").alias("hour"), weekday_flag(t).alias("weekday"))
         .agg(F.count(F.lit(1)).cast("long").alias("plays"))
     )
@@ -82,7 +81,7 @@ def hourly_listening_profile(log: DataFrame) -> DataFrame:
 def plays_by_weekday(log: DataFrame) -> DataFrame:
     t = epoch_ms_to_timestamp("ts")
     return (
-        log.where(NEXT_SONG)
+        log.where(is_play())
         .select(iso_dow(t).alias("dow"), F.to_date(t).alias("d"), "userId")
         .groupBy("dow")
         .agg(
@@ -96,7 +95,7 @@ def plays_by_weekday(log: DataFrame) -> DataFrame:
 
 def listening_time_daily(log: DataFrame) -> DataFrame:
     return (
-        log.where(NEXT_SONG & HAS_USER)
+        log.where(is_play() & has_user())
         .groupBy(F.col("userId").alias("user_id"), utc_date("ts").alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("plays"),
@@ -127,14 +126,14 @@ def error_rate_daily(log: DataFrame) -> DataFrame:
 def platform_breakdown(log: DataFrame) -> DataFrame:
     return log.groupBy(platform_of("userAgent").alias("platform")).agg(
         F.countDistinct("userId").cast("long").alias("users"),
-        F.count_if(NEXT_SONG).cast("long").alias("plays"),
+        F.count_if(is_play()).cast("long").alias("plays"),
         F.count(F.lit(1)).cast("long").alias("actions"),
     )
 
 
 def plays_by_region(log: DataFrame) -> DataFrame:
     return (
-        log.where(NEXT_SONG)
+        log.where(is_play())
         .groupBy(region_of("location").alias("region"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("plays"),
@@ -175,7 +174,7 @@ def free_user_adverts(log: DataFrame) -> DataFrame:
 
 def heavy_users_hourly(log: DataFrame, min_plays: int = 20) -> DataFrame:
     per = (
-        log.where(NEXT_SONG & HAS_USER)
+        log.where(is_play() & has_user())
         .groupBy(F.col("userId").alias("user_id"), hour_start("ts").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("plays"),
@@ -187,7 +186,7 @@ def heavy_users_hourly(log: DataFrame, min_plays: int = 20) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     pair = F.when(
-        NEXT_SONG & F.col("song").isNotNull() & F.col("artist").isNotNull(),
+        is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull(),
         F.struct("song", "artist"),
     )
     return (
@@ -197,7 +196,7 @@ def session_summary(log: DataFrame) -> DataFrame:
             F.min("ts").alias("started"),
             F.max("ts").alias("ended"),
             F.count(F.lit(1)).cast("long").alias("actions"),
-            F.count_if(NEXT_SONG).cast("long").alias("plays"),
+            F.count_if(is_play()).cast("long").alias("plays"),
             F.countDistinct(pair).cast("long").alias("songs"),
         )
         .select(
@@ -232,9 +231,9 @@ def approx_session_length_quantiles(log: DataFrame, accuracy: int = 10000) -> Da
 
 def churned_users(log: DataFrame) -> DataFrame:
     """Users who confirmed a cancellation, with their state at that moment."""
-    cancels = log.where((F.col("page") == "CancelConfirm") & HAS_USER)
+    cancels = log.where((F.col("page") == "CancelConfirm") & has_user())
     first = cancels.groupBy("userId").agg(F.min("ts").alias("churned_at"))
-    rows = log.where(HAS_USER).join(first, "userId", "inner")
+    rows = log.where(has_user()).join(first, "userId", "inner")
     return rows.groupBy("userId").agg(
         F.max("churned_at").alias("churned_at"),
         F.min(
@@ -243,7 +242,7 @@ def churned_users(log: DataFrame) -> DataFrame:
                 F.col("level"),
             )
         ).alias("level"),
-        F.count_if(NEXT_SONG & (F.col("ts") < F.col("churned_at"))).cast("long").alias("plays_before"),
+        F.count_if(is_play() & (F.col("ts") < F.col("churned_at"))).cast("long").alias("plays_before"),
         F.countDistinct(F.when(F.col("ts") <= F.col("churned_at"), utc_date("ts")))
         .cast("long")
         .alias("active_days"),
@@ -252,7 +251,7 @@ def churned_users(log: DataFrame) -> DataFrame:
 
 def paid_conversion_by_cohort(log: DataFrame) -> DataFrame:
     per_user = (
-        log.where(HAS_USER)
+        log.where(has_user())
         .groupBy("userId")
         .agg(
             F.min("registration").alias("registration"),
@@ -272,7 +271,7 @@ def paid_conversion_by_cohort(log: DataFrame) -> DataFrame:
 
 def weekly_retention_cohorts(log: DataFrame) -> DataFrame:
     """Of users first seen in a week, how many are active in each later week."""
-    active = log.where(HAS_USER).select("userId", week_start("ts").alias("week")).distinct()
+    active = log.where(has_user()).select("userId", week_start("ts").alias("week")).distinct()
     cohort = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("size"))
     last_week = active.select(F.max("week")).scalar()
@@ -315,7 +314,7 @@ def stratified_play_sample(
         cond = F.col("level").isNull() if level is None else F.col("level") == F.lit(level)
         frac = F.when(cond, F.lit(f)).otherwise(frac)
     return (
-        log.where(NEXT_SONG)
+        log.where(is_play())
         .select("userId", "session_id", "itemInSession", "ts", "level", "song", "artist")
         .where(F.rand(seed) < frac)
     )

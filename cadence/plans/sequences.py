@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.sequences import attribute_to_previous, next_in_group, split_by_gap
+from cadence.operators.facts import has_user, is_play
 from cadence.sources import tables
 
-NEXT_SONG = F.col("page") == F.lit("NextSong")
 INACTIVITY_MS = 1_800_000
 
 
@@ -20,7 +20,7 @@ def sessions_by_inactivity(log: DataFrame, gap_ms: int = INACTIVITY_MS) -> DataF
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).cast("long").alias("actions"),
-        F.count_if(NEXT_SONG).cast("long").alias("plays"),
+        F.count_if(is_play()).cast("long").alias("plays"),
     )
 
 
@@ -50,7 +50,7 @@ def skipped_plays(log: DataFrame) -> DataFrame:
     second before the track's logged length had elapsed.
     """
     nxt = next_in_group(log, "session_id", "itemInSession", "ts", ("_next_item", "_next_ts"))
-    played = log.where(NEXT_SONG & F.col("length").isNotNull()).select(
+    played = log.where(is_play() & F.col("length").isNotNull()).select(
         "session_id", "itemInSession", "ts", "length", "song", "artist"
     )
     joined = played.join(
@@ -72,7 +72,7 @@ def _attributed(log: DataFrame, pages: list[str]) -> DataFrame:
     """Actions on ``pages`` with the (song, artist) of the latest earlier play."""
     actions = log.where(F.col("page").isin(pages)).select("session_id", "itemInSession", "page")
     anchors = (
-        log.where(NEXT_SONG)
+        log.where(is_play())
         .select("session_id", "itemInSession", "song", "artist")
         .dropDuplicates(["session_id", "itemInSession"])
     )
@@ -96,7 +96,7 @@ def song_ratings(log: DataFrame) -> DataFrame:
             F.count_if(F.col("page") == "ThumbsDown").alias("downs"),
         )
     )
-    played = log.where(NEXT_SONG).groupBy("song", "artist").agg(
+    played = log.where(is_play()).groupBy("song", "artist").agg(
         F.count(F.lit(1)).cast("long").alias("plays")
     )
     joined = played.join(
