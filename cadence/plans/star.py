@@ -192,3 +192,51 @@ SELECT start_time,
        CASE WHEN isodow(start_time) <= 5 THEN 1 ELSE 0 END AS weekday
 FROM secs
 """
+
+
+# ---------------------------------------------------------------- ad hoc SQL over the star
+
+
+def register_star(spark: SparkSession, star: dict[str, DataFrame]) -> None:
+    """Expose star tables as temporary views named after them."""
+    for name, df in star.items():
+        df.createOrReplaceTempView(name)
+
+
+def build_star(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The five star tables as (unstored) DataFrames."""
+    facts = build_songplays(log, catalog)
+    return {
+        "songplays": facts,
+        "users": build_users(log),
+        "songs": build_songs(catalog),
+        "artists": build_artists(catalog),
+        "time": build_time(facts),
+    }
+
+
+def star_query(spark: SparkSession, sql: str, star: dict[str, DataFrame]) -> DataFrame:
+    """Run an analyst's SQL over the fact table and its four dimensions."""
+    register_star(spark, star)
+    return spark.sql(sql)
+
+
+# An example analyst question: when do free and paid users listen?
+PLAYS_BY_WEEKDAY_AND_LEVEL = """
+SELECT t.weekday, f.level, count(*) AS plays, count(DISTINCT f.user_id) AS listeners
+FROM songplays f JOIN time t ON f.start_time = t.start_time
+GROUP BY t.weekday, f.level
+"""
+
+
+def star_query_job(spark: SparkSession, data_dir: str, sql: str = PLAYS_BY_WEEKDAY_AND_LEVEL) -> DataFrame:
+    star = build_star(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return star_query(spark, sql, star)
+
+
+STAR_QUERY_SQL = f"""
+WITH {FACTS_CTE}
+SELECT CASE WHEN isodow(make_timestamp(ts * 1000)) <= 5 THEN 1 ELSE 0 END AS weekday, level,
+       count(*) AS plays, count(DISTINCT userId) AS listeners
+FROM facts GROUP BY 1, 2
+"""
