@@ -102,9 +102,17 @@ def run_initial_load(
 def resume_initial_load(
     store: TableStore, lines: DataFrame, files: DataFrame, run_id: str
 ) -> DataFrame:
-    """Finish the initial load of ``run_id``; (table_name, rows) of every table."""
+    """Finish the initial load of ``run_id``; (table_name, rows) of every table.
+
+    Counts come from the run's own commit records, so later writes of the
+    same tables by other jobs do not affect the report.
+    """
     run_initial_load(store, lines, files, run_id=run_id)
-    return store.row_counts(ALL_TABLES)
+    done = store.finished(run_id)
+    return store.spark.createDataFrame(
+        [(name, done[name]["rows"]) for name in ALL_TABLES],
+        "table_name string, rows bigint",
+    )
 
 
 def apply_log_increment(

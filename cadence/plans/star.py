@@ -24,8 +24,14 @@ from cadence.sources.store import TableStore, default_store
 # ---------------------------------------------------------------- builders
 
 
-def build_songplays(log: DataFrame, catalog: DataFrame, id_seed: int = 0) -> DataFrame:
-    """Fact table rows; any action fails if a fact lacks a user id."""
+def build_songplays(
+    log: DataFrame, catalog: DataFrame, id_seed: int = 0, require_user: bool = True
+) -> DataFrame:
+    """Fact table rows.
+
+    With ``require_user`` (the default, used for every stored fact table),
+    writing the rows fails if a fact lacks a user id.
+    """
     facts = match_catalog(
         log,
         catalog,
@@ -42,8 +48,10 @@ def build_songplays(log: DataFrame, catalog: DataFrame, id_seed: int = 0) -> Dat
         "location",
         F.col("userAgent").alias("user_agent"),
     )
-    with_id = assign_identity(shaped, "songplay_id", seed=id_seed)
-    return require_not_null(with_id.select(*SONGPLAYS_COLUMNS), ["user_id"], "songplays")
+    with_id = assign_identity(shaped, "songplay_id", seed=id_seed).select(*SONGPLAYS_COLUMNS)
+    if not require_user:
+        return with_id
+    return require_not_null(with_id, ["user_id"], "songplays")
 
 
 def build_users(log: DataFrame) -> DataFrame:
@@ -132,13 +140,11 @@ def artists_job(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 def time_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Write the fact table, then derive ``time`` from the written facts."""
-    st = _store(spark, store)
-    facts = st.write(
-        "songplays",
-        build_songplays(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)),
+    """Derive and write ``time`` from the facts of the typed log and catalog."""
+    facts = build_songplays(
+        tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir), require_user=False
     )
-    return st.write("time", build_time(facts))
+    return _store(spark, store).write("time", build_time(facts))
 
 
 # ---------------------------------------------------------------- SQL of the same results
@@ -204,8 +210,8 @@ def register_star(spark: SparkSession, star: dict[str, DataFrame]) -> None:
 
 
 def build_star(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables as (unstored) DataFrames."""
-    facts = build_songplays(log, catalog)
+    """The five star tables as (unstored) DataFrames, for ad hoc queries."""
+    facts = build_songplays(log, catalog, require_user=False)
     return {
         "songplays": facts,
         "users": build_users(log),
