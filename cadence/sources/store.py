@@ -15,6 +15,7 @@ operator removes them.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -44,18 +45,21 @@ def _ident(text: str) -> str:
 
 
 class TableStore:
-    """Versioned Parquet tables below ``root``, registered in database ``database``."""
+    """Versioned Parquet tables below ``root``, registered in their own database."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        database: str = "cadence",
+        database: str | None = None,
         buckets: int = 8,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = _ident(database)
+        # One catalog database per store root, so stores never see each
+        # other's tables.
+        digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        self.database = _ident(database or f"cadence_{digest}")
         self.buckets = buckets
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'"
