@@ -57,7 +57,10 @@ def new_checkpoint(spark: SparkSession, name: str) -> str:
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; re-raise a query failure."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except Exception as exc:
+        raise RuntimeError(f"stream failed: {exc}") from exc
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream failed: {err}")
