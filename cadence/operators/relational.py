@@ -1,0 +1,43 @@
+"""Small relational building blocks used across the jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select columns, renamed ``source -> target``, in mapping order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def max_per_key(df: DataFrame, key: str | Sequence[str], column: str, name: str | None = None) -> DataFrame:
+    """Greatest ``column`` per key (NULL keys form their own group)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.max(column).alias(name or f"max_{column}"))
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows distinct over the whole projection (NULL equal to NULL)."""
+    return (df.select(*columns) if columns else df).distinct()
+
+
+def fits_in(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_replicated(
+    fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner", max_rows: int = 2_000_000
+) -> DataFrame:
+    """Join a small dimension by broadcasting it, when its size is proven small.
+
+    The dimension is broadcast only after a bounded count shows at most
+    ``max_rows`` rows; otherwise the join is left to the optimizer
+    (sort-merge with AQE skew handling).  This mirrors replicating a small
+    table to every node without ever replicating one that has grown.
+    """
+    side = F.broadcast(dim) if fits_in(dim, max_rows) else dim
+    return fact.join(side, on, how)
