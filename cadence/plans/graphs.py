@@ -7,9 +7,10 @@ artists.  Nodes are all artists of plays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.chunks import neighbor_values
 from cadence.operators.facts import is_play
 from cadence.operators.graph import connected_components, label_propagation, pagerank
 from cadence.sources import tables
@@ -22,8 +23,9 @@ def artist_plays(log: DataFrame) -> DataFrame:
 def artist_transitions(log: DataFrame) -> DataFrame:
     """Directed transition counts (src, dst, w) between different artists."""
     plays = artist_plays(log)
-    w = Window.partitionBy("session_id").orderBy("itemInSession")
-    nxt = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
+    nxt = neighbor_values(plays, "session_id", ["itemInSession"], ["artist"], "next").select(
+        F.col("artist").alias("src"), F.col("_next_artist").alias("dst")
+    )
     return (
         nxt.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .groupBy("src", "dst")

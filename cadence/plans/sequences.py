@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadence.operators.sequences import attribute_to_previous, next_in_group, split_by_gap
+from cadence.operators.sequences import attribute_to_previous, next_in_group, previous_values, split_by_gap
 from cadence.operators.facts import has_user, is_play
 from cadence.sources import tables
 
@@ -29,17 +29,12 @@ def level_transitions(log: DataFrame) -> DataFrame:
     rows = log.where(F.col("userId").isNotNull() & F.col("level").isNotNull()).select(
         "userId", "ts", "session_id", "itemInSession", "level"
     )
-    w = Window.partitionBy("userId").orderBy("ts", "session_id", "itemInSession", "level")
-    prev = F.lag("level").over(w)
-    return (
-        rows.select("userId", "ts", "level", prev.alias("prev"))
-        .where(F.col("prev").isNotNull() & (F.col("prev") != F.col("level")))
-        .select(
-            F.col("userId").alias("user_id"),
-            F.col("ts").alias("changed_at"),
-            F.col("prev").alias("from_level"),
-            F.col("level").alias("to_level"),
-        )
+    prev = previous_values(rows, "userId", ["ts", "session_id", "itemInSession", "level"], ["level"])
+    return prev.where(F.col("_prev_level").isNotNull() & (F.col("_prev_level") != F.col("level"))).select(
+        F.col("userId").alias("user_id"),
+        F.col("ts").alias("changed_at"),
+        F.col("_prev_level").alias("from_level"),
+        F.col("level").alias("to_level"),
     )
 
 
