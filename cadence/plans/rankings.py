@@ -250,6 +250,20 @@ def approx_heavy_hitter_songs(log: DataFrame, catalog: DataFrame, share: float =
     return per.where(F.col("plays_est") >= F.lit(share) * total).select("song_id", "plays_est")
 
 
+def artist_monthly_listeners(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per artist_id and UTC calendar month: facts and distinct listeners.
+
+    Feeds monthly dashboards; months are the first day of the month, so a
+    fact table partitioned by month answers it from the matching partitions.
+    """
+    dated = log.withColumn("month", F.trunc(utc_date("ts"), "month"))
+    per = fact_counts(dated, catalog, ["month", "userId"], ["artist_id"])
+    return per.groupBy("artist_id", "month").agg(
+        F.sum("facts").cast("long").alias("plays"),
+        F.countDistinct("userId").cast("long").alias("listeners"),
+    )
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
@@ -305,6 +319,10 @@ def plays_by_release_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_by_release_year(*_inputs(spark, data_dir))
 
 
+def artist_monthly_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artist_monthly_listeners(*_inputs(spark, data_dir))
+
+
 def approx_heavy_hitter_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_heavy_hitter_songs(*_inputs(spark, data_dir))
 
@@ -417,3 +435,10 @@ WITH {FACTS_CTE}
 SELECT year, CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT song_id) AS BIGINT) AS songs
 FROM facts GROUP BY year
 """
+
+ARTIST_MONTHLY_LISTENERS_SQL = f"""
+WITH {FACTS_CTE}
+SELECT artist_id, CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT userId) AS BIGINT) AS listeners
+FROM facts GROUP BY 1, 2
+"""
