@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.facts import fact_counts
 from cadence.plans.star import FACTS_CTE
+from cadence.session import checkpoint_root
 from cadence.sources import tables
 
 
@@ -25,7 +26,9 @@ def session_song_pairs(log: DataFrame, catalog: DataFrame, min_sessions: int = 3
     its songs does, so baskets are cut to songs in at least
     ``min_sessions`` baskets before pairs are formed.
     """
-    baskets = session_baskets(log, catalog)
+    # Baskets feed both the song support and the pairs: computed once.
+    checkpoint_root(log.sparkSession)
+    baskets = session_baskets(log, catalog).checkpoint()
     frequent = (
         baskets.groupBy("song_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -66,6 +69,9 @@ def user_similarity(log: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame
         .select(F.col("userId").alias("user_id"), "artist_id")
         .distinct()
     )
+    # The sets feed the sizes and both sides of the overlap join: computed once.
+    checkpoint_root(log.sparkSession)
+    sets = sets.checkpoint()
     sizes = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
     a = sets.select(F.col("user_id").alias("u"), "artist_id")
     b = sets.select(F.col("user_id").alias("v"), "artist_id")

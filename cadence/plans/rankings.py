@@ -33,14 +33,11 @@ def top_songs(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sum("facts").cast("long").alias("plays"))
     )
     best = top_k(per_song, k, [F.col("plays").desc(), F.col("song_id").asc()])
-    # k is a fixed parameter, so the top-k side has a proven size bound.
-    labels = (
-        catalog.join(F.broadcast(best.select("song_id")), "song_id", "left_semi")
-        .groupBy("song_id")
-        .agg(F.min("title").alias("title"), F.min("artist_id").alias("artist_id"))
-    )
+    # k is a fixed parameter, so the top-k side has a proven size bound and
+    # is broadcast into one aggregate of the catalog's labels.
+    labels = catalog.groupBy("song_id").agg(F.min("title").alias("title"), F.min("artist_id").alias("artist_id"))
     return (
-        best.join(F.broadcast(labels), "song_id", "left")
+        labels.join(F.broadcast(best), "song_id", "inner")
         .select("rank", "song_id", "title", "artist_id", "plays")
         .orderBy("rank")
     )
@@ -54,13 +51,9 @@ def top_artists(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sum("facts").cast("long").alias("plays"))
     )
     best = top_k(per_artist, k, [F.col("plays").desc(), F.col("artist_id").asc()])
-    names = (
-        catalog.join(F.broadcast(best.select("artist_id")), "artist_id", "left_semi")
-        .groupBy("artist_id")
-        .agg(F.min("artist_name").alias("name"))
-    )
+    names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
     return (
-        best.join(F.broadcast(names), "artist_id", "left")
+        names.join(F.broadcast(best), "artist_id", "inner")
         .select("rank", "artist_id", "name", "plays")
         .orderBy("rank")
     )
