@@ -71,8 +71,10 @@ def test_increment_equals_full_reload(spark, store, sf001):
     inc = pipeline.apply_log_increment(store, lines.where(~early))
     full_store = TableStore(spark, store.root + "-full")
     full = pipeline.run_initial_load(full_store, lines, files)
-    drop = lambda df: sorted(map(tuple, df.drop("songplay_id").collect()), key=str)
-    assert drop(inc) == drop(full)
+    def without_ids(df):
+        return sorted(map(tuple, df.drop("songplay_id").collect()), key=str)
+
+    assert without_ids(inc) == without_ids(full)
     assert inc.select("songplay_id").distinct().count() == inc.count()
     for name in ["users", "time", "songs", "artists", "staging_events"]:
         assert sorted(map(tuple, store.read(name).collect()), key=str) == sorted(
