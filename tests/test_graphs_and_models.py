@@ -122,6 +122,9 @@ def test_recommendations_are_unplayed(spark, sf001):
         baskets.session_baskets(log, cat).select("song_id").distinct()
     )
     assert recs.where((F.col("rank") < 1) | (F.col("rank") > 10)).count() == 0
+    # The catalog holds far more songs than anyone played: everyone gets ten.
+    per_user = recs.groupBy("user_id").count()
+    assert per_user.where("count <> 10").count() == 0
     from cadence.operators.facts import fact_counts
 
     plays = fact_counts(log, cat, ["userId"], ["song_id"]).select(F.col("userId").alias("user_id"), "song_id")
