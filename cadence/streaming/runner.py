@@ -67,12 +67,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 class KeyedUpsertSink:
-    """A ``foreachBatch`` sink that upserts each micro-batch into a stored table.
-
-    Every batch row replaces the stored rows with the same key (or, with
-    ``superseded``, the stored rows the condition marks as replaced by it).
-    Replaying a batch after a restart writes the same rows again, so the
-    sink is idempotent and the checkpoint gives exactly-once results.
+    """A ``foreachBatch`` sink keeping the latest row per key, merged on read.
+
+    Each micro-batch appends its rows once, as its own version in the table
+    store recorded under the batch id; a batch replayed after a restart
+    finds that record and is skipped, so every batch lands exactly once and
+    a batch costs only its own size.  Reading resolves the table: the row
+    of the latest batch per key, or -- with ``superseded`` -- every row not
+    replaced by an overlapping row of a later batch (sessions that grew or
+    merged).
     """
 
     def __init__(
@@ -87,19 +90,34 @@ class KeyedUpsertSink:
         self.keys = list(keys)
         self.superseded = superseded
 
+    def _store(self, spark: SparkSession) -> TableStore:
+        return TableStore(spark, self.store.root, self.store.database, self.store.buckets)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = TableStore(spark, self.store.root, self.store.database, self.store.buckets)
-        try:
-            current = store.read(self.name)
-        except LookupError:
-            store.write(self.name, batch)
+        store = self._store(batch.sparkSession)
+        run = f"batch-{batch_id:010d}"
+        if self.name in store.finished(run):
             return
-        if self.superseded is None:
-            kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
-        else:
-            kept = current.join(batch, self.superseded(current, batch), "left_anti")
-        store.write(self.name, kept.unionByName(batch))
+        store.write(self.name, batch.withColumn("_batch", F.lit(batch_id).cast("long")), run_id=run)
+
+    def deltas(self) -> DataFrame | None:
+        """All committed batch rows, with their batch id."""
+        recs = self.store.commits().where(F.col("table") == self.name)
+        latest = recs.groupBy("run_id").agg(F.max_by("path", "version").alias("path")).collect()
+        if not latest:
+            return None
+        return self.store.spark.read.parquet(*[r["path"] for r in latest])
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name)
+        rows = self.deltas()
+        if rows is None:
+            raise LookupError(f"{self.name} has no committed batches")
+        cols = [c for c in rows.columns if c != "_batch"]
+        if self.superseded is None:
+            latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
+            return latest.select("_r.*")
+        older = rows
+        # Fresh column identities for the second side of the self-join.
+        newer = rows.select(*[F.col(c).alias(c) for c in rows.columns])
+        cond = self.superseded(older, newer) & (newer["_batch"] > older["_batch"])
+        return older.join(newer, cond, "left_anti").select(*cols)
