@@ -38,6 +38,7 @@ from cadence.plans.star import (
     build_songs,
     build_time,
     build_users,
+    store_star_table,
 )
 from cadence.schemas import LOG_SCHEMA, STAR_KEYS, USERS_COLUMNS
 from cadence.sources import tables
@@ -47,15 +48,6 @@ STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
 ALL_TABLES = ["staging_events", "staging_songs", *STAR_TABLES]
 
 
-def store_star_table(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Write one star table in its warehouse layout."""
-    if name == "songplays":
-        return store.write(name, df, bucket_by="song_id", sort_by="start_time", run_id=run_id)
-    if name == "songs":
-        return store.write(name, df, bucket_by="song_id", run_id=run_id)
-    return store.write(name, df, run_id=run_id)
-
-
 def run_initial_load(
     store: TableStore,
     lines: DataFrame,

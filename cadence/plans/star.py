@@ -114,29 +114,38 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store if store is not None else default_store(spark)
 
 
+def store_star_table(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Write one star table in its warehouse layout.
+
+    ``songplays`` is bucketed on ``song_id`` and sorted on ``start_time``
+    within buckets; ``songs`` is bucketed on ``song_id`` with the same bucket
+    count, so the fact-to-song join reads matching buckets without a
+    shuffle.  The small dimensions are stored plain and broadcast by joins.
+    """
+    if name == "songplays":
+        return store.write(name, df, bucket_by="song_id", sort_by="start_time", run_id=run_id)
+    if name == "songs":
+        return store.write(name, df, bucket_by="song_id", run_id=run_id)
+    return store.write(name, df, run_id=run_id)
+
+
 def songplays_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and write the fact table; return it as stored."""
     fact = build_songplays(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
-    return _store(spark, store).write("songplays", fact)
+    return store_star_table(_store(spark, store), "songplays", fact)
 
 
 def users_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    return _store(spark, store).write("users", build_users(tables.listen_log(spark, data_dir)))
+    return store_star_table(_store(spark, store), "users", build_users(tables.listen_log(spark, data_dir)))
 
 
 def songs_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write songs bucketed on song_id, co-located with the fact table."""
-    st = _store(spark, store)
-    return st.write(
-        "songs",
-        build_songs(tables.song_catalog(spark, data_dir)),
-        bucket_by="song_id",
-        num_buckets=st.buckets,
-    )
+    return store_star_table(_store(spark, store), "songs", build_songs(tables.song_catalog(spark, data_dir)))
 
 
 def artists_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    return _store(spark, store).write("artists", build_artists(tables.song_catalog(spark, data_dir)))
+    return store_star_table(_store(spark, store), "artists", build_artists(tables.song_catalog(spark, data_dir)))
 
 
 def time_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -144,7 +153,7 @@ def time_job(spark: SparkSession, data_dir: str, store: TableStore | None = None
     facts = build_songplays(
         tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir), require_user=False
     )
-    return _store(spark, store).write("time", build_time(facts))
+    return store_star_table(_store(spark, store), "time", build_time(facts))
 
 
 # ---------------------------------------------------------------- SQL of the same results

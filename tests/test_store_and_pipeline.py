@@ -96,6 +96,18 @@ def test_bucketed_fact_to_song_join_has_no_exchange(spark, store, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_star_jobs_store_colocated_tables(spark, store, sf001):
+    from cadence.plans import star
+
+    facts = star.songplays_job(spark, sf001, store)
+    songs = star.songs_job(spark, sf001, store)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "Exchange" not in _plan(facts.join(songs, "song_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_time_range_filter_reaches_the_scan(spark, sf001):
     df = quality.plays_between_job(spark, sf001)
     plan = _plan(df)
