@@ -84,11 +84,13 @@ class KeyedUpsertSink:
         name: str,
         keys: Sequence[str],
         superseded: Callable[[DataFrame, DataFrame], Column] | None = None,
+        compact_every: int | None = 50,
     ) -> None:
         self.store = store
         self.name = name
         self.keys = list(keys)
         self.superseded = superseded
+        self.compact_every = compact_every
 
     def _store(self, spark: SparkSession) -> TableStore:
         return TableStore(spark, self.store.root, self.store.database, self.store.buckets)
@@ -99,19 +101,51 @@ class KeyedUpsertSink:
         if self.name in store.finished(run):
             return
         store.write(self.name, batch.withColumn("_batch", F.lit(batch_id).cast("long")), run_id=run)
-
-    def deltas(self) -> DataFrame | None:
-        """All committed batch rows, with their batch id."""
-        recs = self.store.commits().where(F.col("table") == self.name)
-        latest = recs.groupBy("run_id").agg(F.max_by("path", "version").alias("path")).collect()
-        if not latest:
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(store)
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}__base"
+
+    def deltas(self, store: TableStore | None = None) -> DataFrame | None:
+        """The latest compacted base plus every batch committed after it."""
+        store = store or self.store
+        recs = store.commits()
+        base = recs.where(F.col("table") == self._base).orderBy(F.col("version").desc()).limit(1).collect()
+        after = base[0]["run_id"] if base else ""
+        batches = (
+            recs.where((F.col("table") == self.name) & (F.col("run_id") > F.lit(after.replace("base-", "batch-"))))
+            .groupBy("run_id")
+            .agg(F.max_by("path", "version").alias("path"))
+            .collect()
+        )
+        paths = ([base[0]["path"]] if base else []) + [r["path"] for r in batches]
+        if not paths:
             return None
-        return self.store.spark.read.parquet(*[r["path"] for r in latest])
+        return store.spark.read.parquet(*paths)
+
+    def compact(self, store: TableStore | None = None) -> None:
+        """Fold the resolved state into a new base; later reads skip older batches.
+
+        The base carries the newest batch id it includes, so rows of later
+        batches still win over it; compacting twice gives the same state.
+        """
+        store = store or self.store
+        rows = self.deltas(store)
+        if rows is None:
+            return
+        upto = rows.select(F.max("_batch")).first()[0]
+        state = self._resolve(rows).withColumn("_batch", F.lit(upto).cast("long"))
+        store.write(self._base, state, run_id=f"base-{upto:010d}")
 
     def read(self) -> DataFrame:
         rows = self.deltas()
         if rows is None:
             raise LookupError(f"{self.name} has no committed batches")
+        return self._resolve(rows)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         cols = [c for c in rows.columns if c != "_batch"]
         if self.superseded is None:
             latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))

@@ -86,6 +86,10 @@ def test_hourly_counts_and_sessions_with_late_rows(spark, sf001, arriving, tmp_p
         streams.run_upserting(streams.artist_plays_hourly_stream(log, catalog), hourly, str(tmp_path / "ck-h"))
         log = stream_source(spark, str(incoming), LOG_SCHEMA, "listen_log*.parquet", max_files_per_trigger=1)
         streams.run_upserting(streams.session_windows_stream(log), sessions, str(tmp_path / "ck-s"))
+        if upto == 2:
+            # Fold the batches so far into a base; later batches merge over it.
+            hourly.compact()
+            sessions.compact()
     full = tables.listen_log(spark, sf001)
     expected = (
         match_catalog(full, catalog, ["ts"], ["artist_id"])
