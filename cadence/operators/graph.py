@@ -77,30 +77,51 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the least node id of its connected component.
-
-    Undirected edges (``a``, ``b``).  Each round a node takes the least label
-    among itself and its neighbours; rounds stop when no label changes.
+def star_components(edges: DataFrame) -> DataFrame:
+    """Components of the undirected edges (``a``, ``b``): rows (``id``, ``label``).
+
+    ``label`` is the least id of the component; only ids that have an edge to
+    another id appear.  Alternating star contraction: first every node hands
+    its larger neighbours to the least node it knows, then its smaller ones.
+    The edge list shrinks to one star per component in a number of passes
+    that grows with the logarithm of its size, so long chains settle too.
+    Edges with a null end are ignored.  No node's neighbours are gathered in
+    one place: each pass is a minimum per node joined back to the edges.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _cut(both.distinct(), 0)
-    labels = _cut(nodes.select("id", F.col("id").alias("label")), 0)
-    for i in range(1, max_iter + 1):
-        offers = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("offer")), "b").groupBy(
-            F.col("a").alias("id")
-        ).agg(F.min("offer").alias("offer"))
-        new = labels.join(offers, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.col("label").alias("_old"),
+    checkpoint_root(edges.sparkSession)
+    stars = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        # One fingerprint of the whole edge set tells whether a pass changed it.
+        after = stars.select(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first()
+        if after == before:
+            return stars.select(F.col("u").alias("id"), F.col("v").alias("label")).unionByName(
+                stars.select(F.col("v").alias("id"), F.col("v").alias("label")).distinct()
+            )
+        before = after
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        larger = both.join(least, "u").where("v > u").select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v")
+        ).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(
+            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")
         )
-        new = _cut(new, i) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            break
-    return labels
+        stars = smaller.distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (``id``) with the least node id of its connected component."""
+    found = star_components(edges)
+    return nodes.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) -> DataFrame:
