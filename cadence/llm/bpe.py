@@ -30,8 +30,13 @@ from cadence.session import ship_package
 from cadence.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+# A word is frequent if it makes up at least one in so many of all words, so there are no more than that.
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 32
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PIECES = 300_000
+LONG_PIECE = 500
+NEVER = 1 << 60
 
 
 class Merger:
@@ -50,6 +55,8 @@ class Merger:
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        # "word", "Word," and "WORD!" differ but share a piece, so pieces are remembered too.
+        self.merged: dict[str, list[int]] = {}
         self.tokens = {i: t.encode() for t, i in (self.vocab | self.added).items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
@@ -62,14 +69,31 @@ class Merger:
                 ids.append(self.added[part])
             elif part:
                 for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                    ids += self.merge(piece)
+                    if (merged := self.merged.get(piece)) is None:
+                        if len(self.merged) >= REMEMBERED_PIECES:
+                            self.merged.clear()
+                        merged = self.merged[piece] = self.merge(piece)
+                    ids += merged
         return ids
 
     def merge(self, piece: str) -> list[int]:
-        """Join the pair of lowest rank, the leftmost first, until none is left.
-
-        A heap of pairs over a linked list keeps very long pieces cheap.
-        """
+        """Join the pair of lowest rank, the leftmost first, until none is left."""
+        if len(piece) > LONG_PIECE:
+            return self._merge_long(piece)
+        symbols = [*piece[:-1], piece[-1] + self.suffix]
+        ranks = [self.ranks.get(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+        while ranks and (least := min(ranks)) != NEVER:
+            i = ranks.index(least)
+            symbols[i] += symbols.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.ranks.get((symbols[i - 1], symbols[i]), NEVER)
+            if i < len(ranks):
+                ranks[i] = self.ranks.get((symbols[i], symbols[i + 1]), NEVER)
+        return [self.vocab[s] for s in symbols]
+
+    def _merge_long(self, piece: str) -> list[int]:
+        """The same with a heap of pairs over a linked list, whose time stays near linear."""
         symbols: list[str | None] = [*piece[:-1], piece[-1] + self.suffix]
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
         pairs = [(r, i, p) for i, p in enumerate(zip(symbols, symbols[1:])) if (r := self.ranks.get(p)) is not None]
@@ -95,7 +119,7 @@ class Merger:
 class Encoder:
     """Encodes texts in a worker: remembered words, then the lexicon, then merging."""
 
-    def __init__(self, merger: Merger, lexicon: Lexicon, remember: int = 200_000):
+    def __init__(self, merger: Merger, lexicon: Lexicon, remember: int = REMEMBERED_WORDS):
         self.merger, self.lexicon, self.remember = merger, lexicon, remember
         self.known: dict[bytes, bytes] = {}
 
@@ -132,14 +156,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``limit`` most frequent words of all documents, long ones left out."""
-    top = (
-        count_words(docs)
-        .where(F.octet_length("word") <= LEXICON_WORD_BYTES)
-        .orderBy(F.desc("n"), "word")
-        .limit(limit)
-    )
-    return [bytes(r.word) for r in top.select("word").collect()]
+    """Words that make up at least one in ``limit`` of all words of all documents; long ones are left out."""
+    counts = count_words(docs).persist()
+    try:
+        total = counts.select(F.sum("n")).first()[0] or 0
+        frequent = counts.where((F.col("n") * limit >= total) & (F.octet_length("word") <= LEXICON_WORD_BYTES))
+        return [bytes(r.word) for r in frequent.select("word").collect()]
+    finally:
+        counts.unpersist()
 
 
 def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str, str]:
