@@ -179,13 +179,13 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
     return names
 
 
-def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = True) -> DataFrame:
     """Encode the column ``text`` of every row.
 
     Returns the rows' ``doc_id``, ``token_ids`` (binary: little-endian unsigned
-    32-bit integers, no special tokens added) and ``decoded``, the text that
-    those ids decode to.  A null or empty text has no tokens.  Ids may be
-    null or repeated; other columns are left out.
+    32-bit integers, no special tokens added) and, if asked for, ``decoded``, the
+    text that those ids decode to.  A null or empty text has no tokens.  Ids may
+    be null or repeated; other columns are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -199,14 +199,26 @@ def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_W
         encoder = Encoder(merger, Lexicon(SparkFiles.get(names[1])))
         for part, texts in text_batches(batches):
             ids = encoder.encode(texts)
-            decoded = [merger.decode(np.frombuffer(x, "<u4")) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())],
-                ["doc_id", "token_ids", "decoded"],
-            )
+            columns = {"doc_id": part.column("doc_id"), "token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                back = [merger.decode(np.frombuffer(x, "<u4")) for x in ids]
+                columns["decoded"] = pa.array(back, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_id}, token_ids binary, decoded string")
+    schema = f"doc_id {doc_id}, token_ids binary" + ", decoded string" * decoded
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def own_vocabulary() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def encode_corpus(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row."""
+    ids = encode(docs, own_vocabulary(), decoded=False)
+    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +228,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """``encode`` with the vocabulary in TOKENIZER_DIR, reduced to counts and SHA-256 digests."""
-    encoded = encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = encode(docs, own_vocabulary())
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
