@@ -7,16 +7,15 @@ order, so only prefixes are joined.  The size of the sets and the positions
 of the shared n-gram rule out most pairs; what is left is verified once.
 
 Groups of copies never turn into all of their pairs.  Texts with equal words
-are one text here.  Of the others, each is first verified against the hub of
-every n-gram it shares, the text in which the n-gram comes earliest and
-which has the fewest n-grams of its own.  Only texts that this leaves in
+are one text here.  Of the others, each is first verified against one hub: of
+the texts that share an n-gram, the one in which it comes earliest and which
+so has the fewest n-grams of its own.  Only texts that this leaves in
 different groups are paired with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ from cadence.sources.tables import read_table
 COUNTERS = 1 << 18
 # Parts of the hash space whose n-gram counts stand for a whole set in the suffix filter.
 RANGES = 8
+SLOTS = 1 << 24
 
 
 def shingles(words: list[bytes], length: int, hashes: WordHashes) -> np.ndarray:
@@ -47,12 +47,15 @@ def counter_of(grams: np.ndarray) -> np.ndarray:
 
 
 def gram_counts(docs: DataFrame, length: int) -> np.ndarray:
-    """Number of texts that hold an n-gram of each counter, over all texts."""
+    """How often the n-grams of each counter occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(COUNTERS, np.int64)
         for _, texts in text_batches(batches):
-            grams = [shingles((t or b"").lower().split(), length, hashes) for t in texts]
+            words = (hashes.of((t or b"").lower().split()) for t in texts)
+            grams = [window_hashes(w, min(length, len(w))) for w in words if len(w)]
+            if not grams:
+                continue
             total += np.bincount(counter_of(np.concatenate(grams)), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
@@ -89,7 +92,8 @@ def prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 sizes.append(len(grams))
                 ranges.append(np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=RANGES).tolist())
                 keep = len(grams) - -(-len(grams) * percent // 100) + 1 if len(grams) else 0
-                order = np.lexsort((grams, frequency[counter_of(grams)]))[:keep]
+                # Grams come sorted, so a stable sort orders ties alike in every text.
+                order = np.argsort(frequency[counter_of(grams)], kind="stable")[:keep]
                 found.append(grams[order].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -108,19 +112,39 @@ def prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, columns)
 
 
-def gram_sets(docs: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``grams``): the whole n-gram set of each text."""
+def slot_of(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
+def slots_of(ids: DataFrame) -> np.ndarray:
+    """A fixed number of slots, true where an ``id`` falls: tells most other ids apart."""
+    words = ids.select(slot_of("id").alias("slot")).groupBy(F.floor(F.col("slot") / 32).alias("word"))
+    words = words.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 32).cast("int"))).alias("bits")).toArrow()
+    result = np.zeros(SLOTS // 32, "<u4")  # one row for each 32 slots at most
+    result[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
+    return np.unpackbits(result.view(np.uint8), bitorder="little").view(bool)
+
+
+def gram_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """(``id``, ``grams``): the whole n-gram sets of texts with the given ids, and of a few others.
+
+    Texts are picked where they are read, so none of them is shuffled.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(slots_of(ids)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for part, texts in text_batches(batches):
-            found = [shingles((t or b"").lower().split(), length, hashes).view(np.int64) for t in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            grams = pa.ListArray.from_arrays(offsets, np.concatenate(found))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["id", "grams"])
+        hashes, slots = WordHashes(), np.unpackbits(wanted.value).view(bool)
+        for batch in batches:
+            picked = batch.filter(pa.array(slots[batch.column("slot").to_numpy()]))
+            for part, texts in text_batches([picked]):
+                found = [shingles((t or b"").lower().split(), length, hashes).view(np.int64) for t in texts]
+                offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+                grams = pa.ListArray.from_arrays(offsets, np.concatenate(found))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["id", "grams"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"id {doc_id}, grams array<long>")
+    slotted = docs.where("doc_id IS NOT NULL").select("doc_id", "text", slot_of("doc_id").alias("slot"))
+    return slotted.mapInArrow(run, f"id {doc_id}, grams array<long>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -141,13 +165,15 @@ def _suffixes_may_match(a: str, b: str, percent: int) -> Column:
     return differ <= na + nb - 2 * _least_overlap(na, nb, percent)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity."""
+def _verify(docs: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose sets reach the similarity."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = gram_sets(docs, ids, length)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"
     )
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
+    return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b").checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -171,32 +197,30 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     postings = first.select("doc_id", "n", F.posexplode("prefix").alias("at", "gram")).select(
         F.col("doc_id").alias("id"), "n", "at", "gram"
     )
-    hubs = (
-        postings.groupBy("gram")
-        .agg(F.min(F.struct("at", "n", "id")).alias("hub"), F.count(F.lit(1)).alias("texts"))
-        .where("texts > 1")
-        .select("gram", "hub")
-    )
-    shared = postings.join(hubs, "gram").checkpoint()
-
-    to_hub = (
-        shared.select(F.struct("id", "n", "at").alias("p"), "hub")
+    repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("gram")
+    shared = postings.join(repeated, "gram").checkpoint()
+
+    hubs = shared.groupBy("gram").agg(F.min(F.struct("at", "n", "id")).alias("hub"))
+    # Each text is tried against one hub, that of most of its n-grams, so there are no more pairs than texts.
+    best = (
+        shared.select("gram", F.struct("id", "n", "at").alias("p"))
+        .join(hubs, "gram")
         .where((F.col("p.id") != F.col("hub.id")) & _may_link("p", "hub", percent))
-        .select(F.least("p.id", "hub.id").alias("a"), F.greatest("p.id", "hub.id").alias("b"))
-        .distinct()
+        .groupBy("p.id", F.col("hub.id").alias("hub"))
+        .agg(F.count(F.lit(1)).alias("grams"))
+        .groupBy("id")
+        .agg(F.max(F.struct("grams", "hub")).alias("best"))
+    )
+    tried = (
+        best.select(F.least("id", "best.hub").alias("a"), F.greatest("id", "best.hub").alias("b")).distinct().checkpoint()
     )
-    # Texts are fetched once, and only those that share an n-gram.
-    wanted = shared.select(F.col("id").alias("doc_id")).distinct()
-    sets = gram_sets(docs.join(wanted, "doc_id", "left_semi"), length).distinct().checkpoint()
-    tried = to_hub.checkpoint()
-    links = _verify(tried, sets, percent).checkpoint()
-    groups = star_components(links)
+    links = _verify(docs, tried, length, percent)
 
     # What the hubs have joined needs no more pairs; n-grams within one group need none at all.
-    grouped = shared.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")).drop("hub")
+    grouped = shared.join(star_components(links), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = grouped.groupBy("gram").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
     ranges = first.select(F.col("doc_id").alias("id"), "n", "ranges")
-    rest = grouped.join(mixed.select("gram"), "gram").join(ranges, ["id", "n"]).checkpoint()
+    rest = grouped.join(mixed.select("gram"), "gram").join(ranges, ["id", "n"])
     left, right = rest.alias("l"), rest.alias("r")
     across = (
         left.join(
@@ -210,9 +234,9 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
+        .checkpoint()
     )
-    links = reduce(DataFrame.unionByName, [links, _verify(across, sets, percent)])
-    groups = star_components(links)
+    groups = star_components(links.unionByName(_verify(docs, across, length, percent)))
     labels = classes.join(groups, "id", "left").select("words_key", F.coalesce("label", "id").alias("component_id"))
     return texts.join(labels, "words_key", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
