@@ -306,8 +306,9 @@ def stratified_play_sample(
 
     Every play, repeats included, is kept independently with the fraction of
     its level (``default_fraction`` for levels not listed, NULL included).
-    The draw is ``rand(seed)`` per row, so a rerun over the same input files
-    keeps the same rows.
+    The draw is a hash of the seed, the row's file and its place there, so a
+    rerun over the same files keeps the same rows however they are split.
+    ``log`` must therefore be read from files.
     """
     frac = F.lit(default_fraction)
     for level, f in (fractions or {}).items():
@@ -315,8 +316,8 @@ def stratified_play_sample(
         frac = F.when(cond, F.lit(f)).otherwise(frac)
     return (
         log.where(is_play())
+        .where(F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 52)) < frac * (1 << 52))
         .select("userId", "session_id", "itemInSession", "ts", "level", "song", "artist")
-        .where(F.rand(seed) < frac)
     )
 
 

@@ -272,17 +272,9 @@ def check_fact_constraints(log: DataFrame, catalog: DataFrame, fail_on_null: boo
     report = rule_violation_counts(facts, SONGPLAYS_REQUIRED, SONGPLAYS_WIDTHS)
     if not fail_on_null:
         return report
-    guarded = report.select(
-        "rule",
-        F.when(
-            F.col("rule").endswith("_null"),
-            F.raise_error(F.concat(F.lit("required fact column is NULL: "), F.col("rule"))),
-        )
-        .otherwise(F.col("facts"))
-        .cast("long")
-        .alias("facts"),
-    )
-    return guarded
+    # A filter, unlike a column, is computed by every use of the report, counts included.
+    failure = F.raise_error(F.concat(F.lit("required fact column is NULL: "), F.col("rule"))).cast("boolean")
+    return report.where(F.when(F.col("rule").endswith("_null"), failure).otherwise(F.lit(True)))
 
 
 def star_with_dimensions(log: DataFrame, catalog: DataFrame) -> DataFrame:

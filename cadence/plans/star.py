@@ -176,23 +176,23 @@ FROM facts
 """
 
 USERS_SQL = """
-SELECT DISTINCT e.userId AS user_id, e.firstName AS first_name, e.lastName AS last_name,
-       e.gender, e.level
-FROM listen_log e
-JOIN (SELECT userId, max(ts) AS max_ts FROM listen_log WHERE userId IS NOT NULL GROUP BY userId) m
-  ON e.userId = m.userId AND e.ts = m.max_ts
-WHERE e.page = 'NextSong'
+WITH actions AS (
+  SELECT *, rank() OVER (PARTITION BY userId ORDER BY ts DESC) AS recency FROM listen_log WHERE userId IS NOT NULL
+)
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM actions WHERE recency = 1 AND page = 'NextSong'
+GROUP BY ALL
 """
 
 SONGS_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_catalog"
 
 ARTISTS_SQL = """
-SELECT DISTINCT s.artist_id, s.artist_name AS name, s.artist_location AS location,
-       s.artist_latitude AS latitude, s.artist_longitude AS longitude
-FROM song_catalog s
-JOIN (SELECT artist_id, max(year) AS max_year FROM song_catalog
-      WHERE artist_id IS NOT NULL GROUP BY artist_id) m
-  ON s.artist_id = m.artist_id AND s.year = m.max_year
+WITH profiles AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude, dense_rank() OVER (PARTITION BY artist_id ORDER BY year DESC) AS newness
+  FROM song_catalog WHERE artist_id IS NOT NULL AND year IS NOT NULL
+)
+SELECT * EXCLUDE (newness) FROM profiles WHERE newness = 1 GROUP BY ALL
 """
 
 TIME_SQL = f"""

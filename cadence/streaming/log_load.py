@@ -44,10 +44,14 @@ class LogLoadSink:
         store = self._store(batch.sparkSession)
         key = f"batch-{batch_id:010d}"
         if ACCEPTED in store.finished(key):
+            self.check_budget(store)  # a restart must not get past the failure that stopped the stream
             return
         staged = loads.stage_feed(store, ACCEPTED, loads.parse_log_lines(batch), keep_text="line")
         loads.publish_quarantine(store, staged, run_id=key)
         loads.publish_staged(store, staged, LOG_SCHEMA, run_id=key)
+        self.check_budget(store)
+
+    def check_budget(self, store: TableStore) -> None:
         total = self.total_rejects(store)
         if total >= self.max_rejects:
             raise loads.LoadFailed(f"streamed log load rejected {total} lines (limit {self.max_rejects})")
