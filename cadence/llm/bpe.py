@@ -4,12 +4,11 @@ Encoding looks words up in a lexicon of the corpus's frequent words (see
 ``lexicon``) and merges all others pair by pair, as the vocabulary's merge
 ranks say.  Text between white space encodes on its own, so a word's ids
 never depend on its neighbours.  The vocabulary is a file of the tokenizers
-library, whose normalizer and splitting rules are applied as they are.
+library, whose normalizer, splitting rules and merges are applied as they are.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -35,32 +34,37 @@ LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 32
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PIECES = 300_000
-LONG_PIECE = 500
-NEVER = 1 << 60
+MARK = "\x01"
 
 
 class Merger:
-    """Encodes one word by merging its symbols; decodes ids."""
+    """Encodes one word by exact merging of its symbols; decodes ids."""
 
     def __init__(self, vocabulary: str):
         """``vocabulary``: content of a tokenizers file with a BPE model."""
         from tokenizers import Tokenizer
 
         content = json.loads(vocabulary)
-        model = content["model"]
         library = Tokenizer.from_str(vocabulary)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.vocab: dict[str, int] = model["vocab"]
-        self.suffix: str = model["end_of_word_suffix"] or ""
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
+        self.normalizer, self.splitter, self.model = library.normalizer, library.pre_tokenizer, library.model
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
         # "word", "Word," and "WORD!" differ but share a piece, so pieces are remembered too.
         self.merged: dict[str, list[int]] = {}
-        self.tokens = {i: t.encode() for t, i in (self.vocab | self.added).items()}
+        self.tokens = {i: t.encode() for t, i in (content["model"]["vocab"] | self.added).items()}
+        self.mark = self.split(MARK)[0]
         longest_first = sorted(self.added, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
 
+    def split(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
+    def merge(self, piece: str) -> list[int]:
+        if (ids := self.merged.get(piece)) is None:
+            if len(self.merged) >= REMEMBERED_PIECES:
+                self.merged.clear()
+            ids = self.merged[piece] = [t.id for t in self.model.tokenize(piece)]
+        return ids
+
     def encode(self, word: str) -> list[int]:
         """Ids of a text without white space around it."""
         ids: list[int] = []
@@ -68,49 +72,25 @@ class Merger:
             if i % 2:
                 ids.append(self.added[part])
             elif part:
-                for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                    if (merged := self.merged.get(piece)) is None:
-                        if len(self.merged) >= REMEMBERED_PIECES:
-                            self.merged.clear()
-                        merged = self.merged[piece] = self.merge(piece)
-                    ids += merged
+                ids += [x for piece in self.split(part) for x in self.merge(piece)]
         return ids
 
-    def merge(self, piece: str) -> list[int]:
-        """Join the pair of lowest rank, the leftmost first, until none is left."""
-        if len(piece) > LONG_PIECE:
-            return self._merge_long(piece)
-        symbols = [*piece[:-1], piece[-1] + self.suffix]
-        ranks = [self.ranks.get(pair, NEVER) for pair in zip(symbols, symbols[1:])]
-        while ranks and (least := min(ranks)) != NEVER:
-            i = ranks.index(least)
-            symbols[i] += symbols.pop(i + 1)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = self.ranks.get((symbols[i - 1], symbols[i]), NEVER)
-            if i < len(ranks):
-                ranks[i] = self.ranks.get((symbols[i], symbols[i + 1]), NEVER)
-        return [self.vocab[s] for s in symbols]
-
-    def _merge_long(self, piece: str) -> list[int]:
-        """The same with a heap of pairs over a linked list, whose time stays near linear."""
-        symbols: list[str | None] = [*piece[:-1], piece[-1] + self.suffix]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        pairs = [(r, i, p) for i, p in enumerate(zip(symbols, symbols[1:])) if (r := self.ranks.get(p)) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, i, (left, right) = heapq.heappop(pairs)
-            j = after[i]
-            if symbols[i] != left or j >= len(symbols) or symbols[j] != right:
+    def encode_all(self, words: list[str]) -> Iterator[list[int]]:
+        """``encode`` for many words, which are split in one go with a mark between them."""
+        for start in range(0, len(words), 200):
+            some = words[start : start + 200]
+            text = f" {MARK} ".join(some)
+            if text.count(MARK) >= len(some) or self.specials and self.specials.search(text):
+                yield from map(self.encode, some)
                 continue
-            symbols[i], symbols[j] = left + right, None
-            after[i] = after[j]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(symbols) and (rank := self.ranks.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(pairs, (rank, a, (symbols[a], symbols[b])))
-        return [self.vocab[s] for s in symbols if s is not None]
+            ids: list[int] = []
+            for piece in self.split(text):
+                if piece == self.mark:
+                    yield ids
+                    ids = []
+                else:
+                    ids += self.merge(piece)
+            yield ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b" ".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -129,9 +109,11 @@ class Encoder:
         if len(self.known) > self.remember:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        for word, rank in zip(new, self.lexicon.ranks(new).tolist()):
-            ids = self.lexicon.ids(rank) if rank >= 0 else np.array(self.merger.encode(word.decode()), "<u4")
-            self.known[word] = ids.tobytes()
+        ranks = self.lexicon.ranks(new).tolist()
+        self.known.update((w, self.lexicon.ids(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
+        unseen = [w for w, r in zip(new, ranks) if r < 0]
+        for word, ids in zip(unseen, self.merger.encode_all([w.decode() for w in unseen])):
+            self.known[word] = np.array(ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

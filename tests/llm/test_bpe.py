@@ -63,11 +63,6 @@ def test_any_text_encodes_as_the_library_does(encoder, library, text):
     assert got == library.encode(text, add_special_tokens=False).ids
 
 
-@given(st.text(alphabet="thanedroubl", min_size=1, max_size=60))
-def test_long_pieces_merge_as_short_ones_do(encoder, piece):
-    assert encoder.merger._merge_long(piece) == encoder.merger.merge(piece)
-
-
 @settings(max_examples=100, deadline=None)
 @given(st.sets(st.binary(min_size=1, max_size=6), max_size=40), st.lists(st.binary(max_size=7), max_size=40))
 def test_lexicon_holds_exactly_its_words(tmp_path_factory, words, others):
