@@ -17,7 +17,6 @@ the same run id keeps the tables it finished and rewrites the rest whole.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -58,7 +57,8 @@ def run_initial_load(
 ) -> DataFrame:
     """Stage both feeds, then build and store the five star tables.
 
-    Tables already finished under ``run_id`` are kept; the others are
+    Tables already finished under ``run_id`` are kept, and a newer version
+    that another run has put in place since stays current; the others are
     (re)written whole.  A failed staging load raises before any star table
     is written.  ``after_step`` is called with each finished table name.
     Returns the stored fact table.
@@ -66,29 +66,25 @@ def run_initial_load(
     run_id = run_id or uuid.uuid4().hex
     done = store.finished(run_id)
     if "staging_events" in done and "staging_songs" in done:
-        for name in ("staging_events", "staging_songs"):
-            store.adopt(done[name])
+        events, catalog = store.adopt(done["staging_events"]), store.adopt(done["staging_songs"])
     else:
         loads.load_staging(store, lines, files, max_rejects=max_rejects, run_id=run_id)
+        events, catalog = store.read("staging_events"), store.read("staging_songs")
     if after_step:
         after_step("staging")
-    events = store.read("staging_events")
-    catalog = store.read("staging_songs")
+    stored: dict[str, DataFrame] = {}
     builders: dict[str, Callable[[], DataFrame]] = {
         "songplays": lambda: build_songplays(events, catalog),
         "users": lambda: build_users(events),
         "songs": lambda: build_songs(catalog),
         "artists": lambda: build_artists(catalog),
-        "time": lambda: build_time(store.read("songplays")),
+        "time": lambda: build_time(stored["songplays"]),
     }
     for name in STAR_TABLES:
-        if name in done:
-            store.adopt(done[name])
-        else:
-            store_star_table(store, name, builders[name](), run_id)
+        stored[name] = store.adopt(done[name]) if name in done else store_star_table(store, name, builders[name](), run_id)
         if after_step:
             after_step(name)
-    return store.read("songplays")
+    return stored["songplays"]
 
 
 def resume_initial_load(
@@ -215,10 +211,6 @@ def audit_star_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
-def _run_id(prefix: str, data_dir: str) -> str:
-    return f"{prefix}-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
-
-
 def run_initial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_initial_load(
         default_store(spark), tables.log_lines(spark, data_dir), tables.song_files(spark, data_dir)
@@ -226,13 +218,9 @@ def run_initial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_initial_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish (or confirm) the initial load of this data folder's run id."""
-    return resume_initial_load(
-        default_store(spark),
-        tables.log_lines(spark, data_dir),
-        tables.song_files(spark, data_dir),
-        run_id=_run_id("initial", data_dir),
-    )
+    """Finish (or confirm) the initial load of these very input files; changed files are a new load."""
+    lines, files = tables.log_lines(spark, data_dir), tables.song_files(spark, data_dir)
+    return resume_initial_load(default_store(spark), lines, files, run_id=f"initial-{tables.input_id(lines, files)}")
 
 
 INCREMENT_CUTOFF = "2018-12-17"

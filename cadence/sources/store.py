@@ -21,6 +21,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +53,7 @@ class TableStore:
         spark: SparkSession,
         root: str,
         database: str | None = None,
-        buckets: int = 8,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -60,11 +61,28 @@ class TableStore:
         # other's tables.
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.database = _ident(database or f"cadence_{digest}")
-        self.buckets = buckets
+        self._buckets = buckets
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'"
         )
 
+    def in_session(self, spark: SparkSession) -> TableStore:
+        """The same store as seen from another session, such as that of a micro-batch."""
+        return TableStore(spark, self.root, self.database, self._buckets)
+
+    @property
+    def buckets(self) -> int:
+        """Buckets of co-located tables.
+
+        Tables join without a shuffle only if they agree on this count, so a
+        store keeps the one of its newest bucketed table.  The first takes the
+        session's number of shuffle partitions, which is set to fit the data.
+        """
+        if self._buckets is None:
+            kept = self.commits().agg(F.max_by("num_buckets", F.when(F.col("num_buckets").isNotNull(), F.col("version"))))
+            self._buckets = kept.first()[0] or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
+
     # -------------------------------------------------------------- writing
 
     def write(
@@ -84,12 +102,13 @@ class TableStore:
         sort_cols = [sort_by] if isinstance(sort_by, str) else list(sort_by or [])
         writer = df.write.format("parquet").mode("errorifexists").option("path", path)
         if bucket_by is not None:
-            n = num_buckets or self.buckets
-            # Hash-partition on the bucket column first so each task holds
-            # exactly one bucket and writes one file for it.
-            df = df.repartition(n, bucket_by)
+            num_buckets = num_buckets or self.buckets
+            # Rows of a bucket go to one task, unless they are too many: then the
+            # rebalancing splits them, and the bucket gets several sorted files.
+            bucket = F.pmod(F.hash(bucket_by), F.lit(num_buckets))
+            df = df.withColumn("_bucket", bucket).hint("rebalance", F.col("_bucket")).drop("_bucket")
             writer = df.write.format("parquet").mode("errorifexists").option("path", path)
-            writer = writer.bucketBy(n, bucket_by)
+            writer = writer.bucketBy(num_buckets, bucket_by)
             if sort_cols:
                 writer = writer.sortBy(*sort_cols)
         elif sort_cols:
@@ -104,7 +123,7 @@ class TableStore:
             path,
             run_id,
             bucket_by,
-            (num_buckets or self.buckets) if bucket_by else None,
+            num_buckets if bucket_by else None,
             ",".join(sort_cols) if (bucket_by and sort_cols) else None,
             written.schema.toDDL(),
             rows,
@@ -157,19 +176,15 @@ class TableStore:
 
     def commits(self) -> DataFrame:
         """All commit records (one row per written version)."""
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-
-    def _has_commits(self) -> bool:
         try:
-            self.commits().limit(1).count()
-            return True
-        except Exception:
-            return False
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)  # nothing written yet
 
     def current(self, name: str) -> dict | None:
         """Commit record of the current version of ``name``, if any."""
-        if not self._has_commits():
-            return None
         rows = (
             self.commits()
             .where(F.col("table") == name)
@@ -181,8 +196,6 @@ class TableStore:
 
     def finished(self, run_id: str) -> dict[str, dict]:
         """Tables whose write under ``run_id`` committed, with their records."""
-        if not self._has_commits():
-            return {}
         rows = self.commits().where(F.col("run_id") == run_id).collect()
         out: dict[str, dict] = {}
         for r in rows:
@@ -201,8 +214,8 @@ class TableStore:
             self.adopt(rec)
         return self.spark.table(stable)
 
-    def adopt(self, rec: dict) -> None:
-        """Register a committed version in this session and make it current."""
+    def adopt(self, rec: dict) -> DataFrame:
+        """Register a committed version in this session; the newest version also becomes the current one."""
         versioned = f"{self.database}.{_ident(rec['table'])}__{rec['version']}"
         if not self.spark.catalog.tableExists(versioned):
             clause = ""
@@ -215,7 +228,9 @@ class TableStore:
                 f"CREATE TABLE {versioned} ({rec['schema_ddl']}) USING parquet{clause} "
                 f"LOCATION '{rec['path']}'"
             )
-        self._switch(rec["table"], versioned)
+        if self.current(rec["table"])["version"] == rec["version"]:
+            self._switch(rec["table"], versioned)
+        return self.spark.table(versioned)
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """(table_name, rows) of the current versions, from their commit records."""

@@ -7,7 +7,10 @@ scan to them and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +44,12 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile-change messages from other systems."""
     return read_table(spark, data_dir, "user_updates")
+
+
+def input_id(*frames: DataFrame) -> str:
+    """Names the files that the frames read by path, size and time of change: changed input, another name."""
+    parts = []
+    for df in frames:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+    return hashlib.sha1(repr([tuple(p) for p in parts]).encode()).hexdigest()[:16]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from cadence.operators.facts import is_play, match_catalog
 from cadence.operators.topk import top_k_per_group
 from cadence.plans.star import FACTS_CTE
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
-from cadence.session import checkpoint_root, ship_package
+from cadence.session import ship_package
 from cadence.sources import tables
 from cadence.sources.store import TableStore
 from cadence.streaming.state import SESSION_OUT, SESSION_STATE, session_state_function
@@ -23,15 +21,10 @@ from cadence.streaming.runner import (
     instant_to_utc_wall,
     new_checkpoint,
     run_available,
-    stream_source,
+    table_stream,
 )
 
 
-
-def _stream_store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, f"{checkpoint_root(spark)}/stream-tables/{name}-{uuid.uuid4().hex[:8]}")
-
-
 # ---------------------------------------------------------------- transformations of a stream
 
 
@@ -96,9 +89,9 @@ def session_windows_stream(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame
 
     Each user's open sessions live in streaming state; a micro-batch folds
     its rows in (a late row bridging two sessions merges them) and emits
-    the user's current sessions.  A session leaves the state once the
-    watermark passes its end by more than the gap, which bounds state to the
-    lateness horizon.
+    the sessions that it changed.  Once the watermark passes a session's end
+    by more than the gap, the session is emitted as final and leaves the
+    state, which bounds state to the lateness horizon.
     """
     ship_package(log.sparkSession)
     rows = log.where(F.col("userId").isNotNull()).select(
@@ -145,23 +138,10 @@ def daily_song_counts_stream(log: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- running streams
 
 
-def run_songplays(
-    spark: SparkSession, log_folder: str, catalog: DataFrame, sink: str, checkpoint: str, file_glob: str = "listen_log*.parquet"
-) -> DataFrame:
-    """Append facts to a Parquet sink (exactly once via its commit log)."""
-    log = stream_source(spark, log_folder, LOG_SCHEMA, file_glob)
-    writer = songplay_stream(log, catalog).writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_available(writer, checkpoint)
-    return spark.read.parquet(sink)
-
-
-def run_dedup(
-    spark: SparkSession, log_folder: str, sink: str, checkpoint: str, file_glob: str = "listen_log*.parquet"
-) -> DataFrame:
-    log = stream_source(spark, log_folder, LOG_SCHEMA, file_glob)
-    writer = dedup_stream(log).writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_available(writer, checkpoint)
-    return spark.read.parquet(sink)
+def run_appending(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Append the stream's rows to a Parquet folder, exactly once through its commit log."""
+    run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return stream.sparkSession.read.parquet(sink)
 
 
 def run_upserting(stream: DataFrame, sink: KeyedUpsertSink, checkpoint: str) -> DataFrame:
@@ -180,60 +160,61 @@ def _sessions_overlap(current: DataFrame, batch: DataFrame):
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
+#
+# Each job processes what has arrived, then returns the whole result so far.  Its
+# checkpoint and result tables live in ``state_dir``: the same folder continues
+# where the last run stopped, and without one the job starts afresh.
 
 
-def stream_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck = new_checkpoint(spark, "songplays")
-    return run_songplays(
-        spark,
-        data_dir,
-        tables.song_catalog(spark, data_dir),
-        f"{ck}-sink",
-        ck,
-    )
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, "listen_log", LOG_SCHEMA)
 
 
-def stream_dedup_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck = new_checkpoint(spark, "dedup")
-    return run_dedup(spark, data_dir, f"{ck}-sink", ck)
+def _append(stream: DataFrame, name: str, state_dir: str | None) -> DataFrame:
+    state = state_dir or new_checkpoint(stream.sparkSession, name)
+    return run_appending(stream, f"{state}/rows", f"{state}/checkpoint")
 
 
-def stream_artist_plays_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = stream_source(spark, data_dir, LOG_SCHEMA, "listen_log.parquet")
-    sink = KeyedUpsertSink(_stream_store(spark, "artist-hourly"), "artist_plays_hourly", ["artist_id", "window_start"])
-    return run_upserting(
-        artist_plays_hourly_stream(log, tables.song_catalog(spark, data_dir)), sink, new_checkpoint(spark, "artist-hourly")
-    )
+def _upsert(stream: DataFrame, name: str, keys: list[str], state_dir: str | None, superseded=None) -> DataFrame:
+    spark = stream.sparkSession
+    state = state_dir or new_checkpoint(spark, name)
+    sink = KeyedUpsertSink(TableStore(spark, f"{state}/tables"), name, keys, superseded)
+    return run_upserting(stream, sink, f"{state}/checkpoint")
 
 
-def stream_error_rate_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = stream_source(spark, data_dir, LOG_SCHEMA, "listen_log.parquet")
-    sink = KeyedUpsertSink(_stream_store(spark, "errors-hourly"), "error_rate_hourly", ["window_start"])
-    return run_upserting(error_rate_hourly_stream(log), sink, new_checkpoint(spark, "errors-hourly"))
+def stream_songplays_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    facts = songplay_stream(_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return _append(facts, "songplays", state_dir)
 
 
-def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = stream_source(spark, data_dir, LOG_SCHEMA, "listen_log.parquet")
-    sink = KeyedUpsertSink(
-        _stream_store(spark, "sessions"), "session_windows", ["user_id", "start_ts"], superseded=_sessions_overlap
-    )
-    return run_upserting(session_windows_stream(log), sink, new_checkpoint(spark, "sessions"))
+def stream_dedup_log_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _append(dedup_stream(_log(spark, data_dir)), "distinct_log", state_dir)
 
 
-def stream_latest_user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = tables.user_updates(spark, data_dir).schema
-    updates = stream_source(spark, data_dir, schema, "user_updates.parquet")
-    sink = KeyedUpsertSink(_stream_store(spark, "profiles"), "latest_user_profile", ["user_id"])
-    return run_upserting(latest_profile_stream(updates), sink, new_checkpoint(spark, "profiles"))
+def stream_artist_plays_hourly_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    plays = artist_plays_hourly_stream(_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return _upsert(plays, "artist_plays_hourly", ["artist_id", "window_start"], state_dir)
 
 
-def stream_top_songs_daily_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    log = stream_source(spark, data_dir, LOG_SCHEMA, "listen_log.parquet")
-    sink = KeyedUpsertSink(_stream_store(spark, "daily-songs"), "daily_song_plays", ["day", "song_id"])
-    counts = run_upserting(
-        daily_song_counts_stream(log, tables.song_catalog(spark, data_dir)), sink, new_checkpoint(spark, "daily-songs")
-    )
-    return top_daily(counts, k)
+def stream_error_rate_hourly_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _upsert(error_rate_hourly_stream(_log(spark, data_dir)), "error_rate_hourly", ["window_start"], state_dir)
+
+
+def stream_session_windows_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    sessions = session_windows_stream(_log(spark, data_dir))
+    return _upsert(sessions, "session_windows", ["user_id", "start_ts"], state_dir, _sessions_overlap)
+
+
+def stream_latest_user_profile_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    updates = table_stream(spark, data_dir, "user_updates", tables.user_updates(spark, data_dir).schema)
+    return _upsert(latest_profile_stream(updates), "latest_user_profile", ["user_id"], state_dir)
+
+
+def stream_top_songs_daily_job(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, k: int = 3
+) -> DataFrame:
+    plays = daily_song_counts_stream(_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return top_daily(_upsert(plays, "daily_song_plays", ["day", "song_id"], state_dir), k)
 
 
 def top_daily(counts: DataFrame, k: int = 3) -> DataFrame:

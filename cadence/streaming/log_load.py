@@ -2,7 +2,7 @@
 
 Each micro-batch is parsed and validated by the batch loader's rules,
 written once (accepted and rejected rows apart) and committed in the table
-store under the batch's id.  A batch replayed after a restart finds its
+store under the stream's id and the batch's.  A batch replayed after a restart finds its
 commit and is skipped, so every line is staged exactly once.  After each
 batch the rejects of all committed batches are totalled, and the stream
 stops with an error once they reach the budget.
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadence.plans import loads
 from cadence.schemas import LOG_SCHEMA
 from cadence.sources.store import TableStore
-from cadence.streaming.runner import new_checkpoint, run_available, stream_source
+from cadence.streaming.runner import batch_key, new_checkpoint, run_available, stream_source, table_stream
 
 LINES_SCHEMA = T.StructType(
     [
@@ -37,12 +37,9 @@ class LogLoadSink:
         self.store = store
         self.max_rejects = max_rejects
 
-    def _store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, self.store.root, self.store.database, self.store.buckets)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store(batch.sparkSession)
-        key = f"batch-{batch_id:010d}"
+        store = self.store.in_session(batch.sparkSession)
+        key = batch_key(batch, batch_id)
         if ACCEPTED in store.finished(key):
             self.check_budget(store)  # a restart must not get past the failure that stopped the stream
             return
@@ -82,22 +79,23 @@ class LogLoadSink:
 
 
 def run_log_load_stream(
-    spark: SparkSession,
-    folder: str,
-    store: TableStore,
-    checkpoint: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-    max_rejects: int = loads.MAX_LOG_REJECTS,
+    lines: DataFrame, store: TableStore, checkpoint: str, max_rejects: int = loads.MAX_LOG_REJECTS
 ) -> DataFrame:
-    """Stage every line arriving in ``folder``; return the staged rows."""
-    lines = stream_source(spark, folder, LINES_SCHEMA, file_glob, max_files_per_trigger)
+    """Stage every line that the stream ``lines`` delivers; return all staged rows."""
     sink = LogLoadSink(store, max_rejects)
     run_available(lines.writeStream.foreachBatch(sink), checkpoint)
     return sink.staged()
 
 
-def stream_load_activity_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ck = new_checkpoint(spark, "log-load")
-    store = TableStore(spark, f"{ck}-tables")
-    return run_log_load_stream(spark, data_dir, store, ck, file_glob="log_lines.parquet")
+def line_files(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw lines as a stream over a folder of arriving Parquet files."""
+    return stream_source(spark, folder, LINES_SCHEMA, file_glob, max_files_per_trigger)
+
+
+def stream_load_activity_log_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load what has arrived; the same ``state_dir`` continues where the last run stopped."""
+    state = state_dir or new_checkpoint(spark, "log-load")
+    lines = table_stream(spark, data_dir, "log_lines", LINES_SCHEMA)
+    return run_log_load_stream(lines, TableStore(spark, f"{state}/tables"), f"{state}/checkpoint")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cadence.session import checkpoint_root
 from cadence.sources.store import TableStore
+from cadence.sources.tables import table_path
 
 LATENESS = "5 days"  # rows up to four days late still count
 
@@ -36,6 +37,20 @@ def stream_source(
     return reader.load(folder)
 
 
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream over the files of one table, be it stored as a single file or as a folder of part files."""
+    # A file source takes a single file only through a pattern.
+    return stream_source(spark, table_path(data_dir, f"{{{name}}}"), schema, max_files_per_trigger=max_files_per_trigger)
+
+
+def batch_key(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch for good: the stream's id, which its checkpoint keeps, and the batch number."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream or 'batch'}/{batch_id}"
+
+
 def event_time(ms: Column | str = "ts") -> Column:
     """Event-time instant of an epoch-millisecond column (zone independent)."""
     c = F.col(ms) if isinstance(ms, str) else ms
@@ -70,10 +85,12 @@ class KeyedUpsertSink:
     """A ``foreachBatch`` sink keeping the latest row per key, merged on read.
 
     Each micro-batch appends its rows once, as its own version in the table
-    store recorded under the batch id; a batch replayed after a restart
-    finds that record and is skipped, so every batch lands exactly once and
-    a batch costs only its own size.  Reading resolves the table: the row
-    of the latest batch per key, or -- with ``superseded`` -- every row not
+    store.  Its commit record names the stream, the batch and the batch's
+    position among all that the sink has taken; a batch replayed after a
+    restart finds that record and is skipped, so every batch lands exactly
+    once and costs only its own size.  A stream with a new checkpoint adds
+    to what earlier streams left.  Reading resolves the table: the row of
+    the latest batch per key, or -- with ``superseded`` -- every row not
     replaced by an overlapping row of a later batch (sessions that grew or
     merged).
     """
@@ -92,52 +109,50 @@ class KeyedUpsertSink:
         self.superseded = superseded
         self.compact_every = compact_every
 
-    def _store(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, self.store.root, self.store.database, self.store.buckets)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store(batch.sparkSession)
-        run = f"batch-{batch_id:010d}"
-        if self.name in store.finished(run):
+        store = self.store.in_session(batch.sparkSession)
+        key = batch_key(batch, batch_id)
+        landed = self._commits(store, self.name)
+        last, known = landed.agg(F.max("position"), F.bool_or(F.col("run_id").endswith(f"/{key}"))).first()
+        if known:
             return
-        store.write(self.name, batch.withColumn("_batch", F.lit(batch_id).cast("long")), run_id=run)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+        position = (last or 0) + 1
+        rows = batch.withColumn("_batch", F.lit(position).cast("long"))
+        store.write(self.name, rows, run_id=f"{position}/{key}")
+        if self.compact_every and position % self.compact_every == 0:
             self.compact(store)
 
     @property
     def _base(self) -> str:
         return f"{self.name}__base"
 
+    @staticmethod
+    def _commits(store: TableStore, table: str) -> DataFrame:
+        position = F.split_part("run_id", F.lit("/"), F.lit(1)).cast("long")
+        return store.commits().where(F.col("table") == table).select("run_id", "path", position.alias("position"))
+
     def deltas(self, store: TableStore | None = None) -> DataFrame | None:
         """The latest compacted base plus every batch committed after it."""
         store = store or self.store
-        recs = store.commits()
-        base = recs.where(F.col("table") == self._base).orderBy(F.col("version").desc()).limit(1).collect()
-        after = base[0]["run_id"] if base else ""
-        batches = (
-            recs.where((F.col("table") == self.name) & (F.col("run_id") > F.lit(after.replace("base-", "batch-"))))
-            .groupBy("run_id")
-            .agg(F.max_by("path", "version").alias("path"))
-            .collect()
-        )
-        paths = ([base[0]["path"]] if base else []) + [r["path"] for r in batches]
-        if not paths:
-            return None
-        return store.spark.read.parquet(*paths)
+        base = self._commits(store, self._base).orderBy(F.col("position").desc()).limit(1).collect()
+        upto = base[0]["position"] if base else 0
+        batches = self._commits(store, self.name).where(F.col("position") > upto).collect()
+        paths = [r["path"] for r in base + batches]
+        return store.spark.read.parquet(*paths) if paths else None
 
     def compact(self, store: TableStore | None = None) -> None:
         """Fold the resolved state into a new base; later reads skip older batches.
 
-        The base carries the newest batch id it includes, so rows of later
-        batches still win over it; compacting twice gives the same state.
+        The base carries the newest batch position it includes, so rows of
+        later batches still win over it; compacting twice gives the same state.
         """
         store = store or self.store
+        upto = self._commits(store, self.name).agg(F.max("position")).first()[0]
         rows = self.deltas(store)
         if rows is None:
             return
-        upto = rows.select(F.max("_batch")).first()[0]
-        state = self._resolve(rows).withColumn("_batch", F.lit(upto).cast("long"))
-        store.write(self._base, state, run_id=f"base-{upto:010d}")
+        state = self._resolve(rows.where(F.col("_batch") <= upto)).withColumn("_batch", F.lit(upto).cast("long"))
+        store.write(self._base, state, run_id=str(upto))
 
     def read(self) -> DataFrame:
         rows = self.deltas()

@@ -44,29 +44,28 @@ def session_state_function(gap: int):
         if state.exists:
             st = state.get
             sessions = [list(x) for x in zip(st[0], st[1], st[2], st[3])]
-        if state.hasTimedOut:
-            watermark = state.getCurrentWatermarkMs()
-            open_ = [s for s in sessions if s[1] + gap >= watermark]
-            if open_:
-                state.update(tuple(list(c) for c in zip(*open_)))
-                state.setTimeoutTimestamp(min(s[1] for s in open_) + gap + 1)
-            else:
-                state.remove()
-            return
+        known = {tuple(s) for s in sessions}
         rows = []
-        for pdf in batches:
+        for pdf in batches:  # none when only time has passed
             rows.extend(zip(pdf["ts"].astype("int64").tolist(), pdf["is_play"].astype("int64").tolist()))
-        rows.sort()
-        sessions = merge_sessions(sessions, rows, gap)
-        state.update(tuple(list(c) for c in zip(*sessions)))
-        state.setTimeoutTimestamp(min(s[1] for s in sessions) + gap + 1)
+        sessions = merge_sessions(sessions, sorted(rows), gap)
+        watermark = state.getCurrentWatermarkMs()
+        # No row that still counts can reach a session this old, so it is final and leaves the state.
+        closed = [s for s in sessions if s[1] + gap < watermark]
+        still_open = [s for s in sessions if s[1] + gap >= watermark]
+        if still_open:
+            state.update(tuple(list(c) for c in zip(*still_open)))
+            state.setTimeoutTimestamp(min(s[1] for s in still_open) + gap + 1)
+        elif state.exists:
+            state.remove()
+        emitted = closed + [s for s in still_open if tuple(s) not in known]
         yield pd.DataFrame(
             {
-                "user_id": [user] * len(sessions),
-                "start_ts": [s[0] for s in sessions],
-                "end_ts": [s[1] for s in sessions],
-                "actions": [s[2] for s in sessions],
-                "plays": [s[3] for s in sessions],
+                "user_id": [user] * len(emitted),
+                "start_ts": [s[0] for s in emitted],
+                "end_ts": [s[1] for s in emitted],
+                "actions": [s[2] for s in emitted],
+                "plays": [s[3] for s in emitted],
             }
         )
 

@@ -128,3 +128,42 @@ def test_upsert_is_idempotent(spark, sf001):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     updated = updates.select("user_id").distinct().count()
     assert once.join(updates.select("user_id").distinct(), "user_id").count() == updated
+
+
+def test_large_buckets_are_spread_over_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "spread"), buckets=2)
+    rows = spark.range(0, 200_000, 1, 8).select(F.lit("hot").alias("song_id"), F.col("id").alias("start_time"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        facts = store.write("facts", rows, bucket_by="song_id", sort_by="start_time")
+    finally:
+        spark.conf.set(size, before)
+    songs = store.write("songs", spark.createDataFrame([("hot", 1), ("cold", 2)], "song_id string, n int"), bucket_by="song_id")
+    assert len(facts.inputFiles()) > 2
+    joined = facts.hint("merge").join(songs, "song_id")
+    assert joined.count() == 200_000
+    assert "Exchange hashpartitioning" not in _plan(joined)
+
+
+def test_store_keeps_its_bucket_count(spark, tmp_path):
+    root = str(tmp_path / "kept")
+    TableStore(spark, root, buckets=5).write("a", spark.range(10), bucket_by="id")
+    assert TableStore(spark, root).buckets == 5
+
+
+def test_changed_input_is_a_new_load(spark, tmp_path):
+    for value in (3, 5):
+        spark.range(value).write.mode("overwrite").parquet(str(tmp_path / "t"))
+        now = tables.input_id(spark.read.parquet(str(tmp_path / "t")))
+        assert now == tables.input_id(spark.read.parquet(str(tmp_path / "t")))
+        assert value == 3 or now != earlier
+        earlier = now
+
+
+def test_adopting_an_old_version_keeps_the_current_one(spark, store):
+    store.write("t", spark.range(3), run_id="first")
+    store.write("t", spark.range(5))
+    assert store.adopt(store.finished("first")["t"]).count() == 3
+    assert store.read("t").count() == 5
