@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.functions.textfn import region_of
 from cadence.functions.timefn import epoch_ms_to_timestamp, utc_date, week_start
 from cadence.operators.facts import fact_counts
 from cadence.operators.topk import top_k, top_k_per_group
@@ -260,6 +261,45 @@ def artist_monthly_listeners(log: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
+def artist_location_reach(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per artist with plays, the distinct home regions of its listeners; 0 if none is known."""
+    return (
+        fact_counts(log, catalog, ["location"], ["artist_id"])
+        .groupBy("artist_id")
+        .agg(F.countDistinct(region_of("location")).cast("long").alias("regions"))
+    )
+
+
+def listening_cube(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays and listeners for every subtotal of week, subscription level and region.
+
+    ``by_week``, ``by_level`` and ``by_region`` tell which of the three a row keeps apart.
+    """
+    keyed = log.withColumns({"week_start": week_start("ts"), "region": region_of("location")})
+    facts = fact_counts(keyed, catalog, ["week_start", "level", "region", "userId"], [])
+    # One row for each listener and finest group before rows multiply by the eight ways.
+    listeners = facts.groupBy("week_start", "level", "region", "userId").agg(F.sum("facts").alias("facts"))
+    return (
+        listeners.cube("week_start", "level", "region")
+        .agg(
+            (F.grouping("week_start") == 0).alias("by_week"),
+            (F.grouping("level") == 0).alias("by_level"),
+            (F.grouping("region") == 0).alias("by_region"),
+            F.sum("facts").cast("long").alias("plays"),
+            F.countDistinct("userId").cast("long").alias("listeners"),
+        )
+        .select("by_week", "by_level", "by_region", "week_start", "level", "region", "plays", "listeners")
+    )
+
+
+def artist_location_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artist_location_reach(*_inputs(spark, data_dir))
+
+
+def listening_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_cube(*_inputs(spark, data_dir))
+
+
 def top_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_songs(*_inputs(spark, data_dir))
 
@@ -435,3 +475,19 @@ SELECT artist_id, CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) A
        CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT userId) AS BIGINT) AS listeners
 FROM facts GROUP BY 1, 2
 """
+
+_REGION = "CASE WHEN contains(location, ', ') THEN trim(string_split(location, ', ')[-1]) END"
+
+ARTIST_LOCATION_REACH_SQL = f"""
+WITH {FACTS_CTE}
+SELECT artist_id, CAST(count(DISTINCT {_REGION}) AS BIGINT) AS regions FROM facts GROUP BY artist_id
+"""
+
+LISTENING_CUBE_SQL = f"""
+WITH {FACTS_CTE},
+keyed AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start, level,
+                 {_REGION} AS region, userId FROM facts)
+SELECT grouping(week_start) = 0 AS by_week, grouping(level) = 0 AS by_level, grouping(region) = 0 AS by_region,
+       week_start, level, region, CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT userId) AS BIGINT) AS listeners
+FROM keyed GROUP BY CUBE (week_start, level, region)
+"""

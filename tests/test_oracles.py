@@ -23,6 +23,8 @@ CASES = [
     ("plays_by_artist_location", rankings.plays_by_artist_location_job, rankings.PLAYS_BY_ARTIST_LOCATION_SQL),
     ("plays_by_release_year", rankings.plays_by_release_year_job, rankings.PLAYS_BY_RELEASE_YEAR_SQL),
     ("artist_monthly_listeners", rankings.artist_monthly_listeners_job, rankings.ARTIST_MONTHLY_LISTENERS_SQL),
+    ("artist_location_reach", rankings.artist_location_reach_job, rankings.ARTIST_LOCATION_REACH_SQL),
+    ("listening_cube", rankings.listening_cube_job, rankings.LISTENING_CUBE_SQL),
     ("daily_active_users", activity.daily_active_users_job, activity.DAILY_ACTIVE_USERS_SQL),
     ("weekly_active_users", activity.weekly_active_users_job, activity.WEEKLY_ACTIVE_USERS_SQL),
     ("hourly_listening_profile", activity.hourly_listening_profile_job, activity.HOURLY_LISTENING_PROFILE_SQL),
