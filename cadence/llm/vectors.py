@@ -24,6 +24,10 @@ from cadence.sources.tables import read_table
 
 # Vectors of one cell that are compared at a time; larger cells are cut into blocks.
 BLOCK = 1_000
+# Up to this size, many cells are searched for links at once.
+SMALL = 64
+# What vectors share that are compared: label and length, the cell, and two of its blocks.
+GROUP = ["kind", "cell", "low", "high"]
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -82,7 +86,7 @@ class Lattice:
                 own.append(nearest_e8(projected))
                 # The more the rest points to a neighbour, the nearer is that neighbour.
                 gains.append((projected - own[-1] / 2) @ neighbours.T)
-            order = np.argsort(-np.hstack(gains), axis=1, kind="stable")[:, : self.probes]
+            order = np.argpartition(-np.hstack(gains), self.probes - 1, axis=1)[:, : self.probes]
             columns.append(self._name(table, own))
             for probe in order.T:
                 step = neighbours[probe % len(neighbours)]
@@ -109,7 +113,7 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def _put_in_cells(vectors: DataFrame, lattice: Lattice) -> DataFrame:
-    """(``id``, ``label``, ``size``, ``cells``) of each vector."""
+    """(``id``, ``h1``, ``kind``, ``cells``) of each vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,31 +122,31 @@ def _put_in_cells(vectors: DataFrame, lattice: Lattice) -> DataFrame:
                 part = batch.filter(pa.array(sizes == size))
                 cells = lattice.cells(unit_rows(_matrix(part.column("embedding"))))
                 offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-                columns = [part.column("id"), part.column("label"), part.column("size")]
+                columns = [part.column("id"), part.column("h1"), part.column("kind")]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.ListArray.from_arrays(offsets, cells.ravel())], ["id", "label", "size", "cells"]
+                    [*columns, pa.ListArray.from_arrays(offsets, cells.ravel())], ["id", "h1", "kind", "cells"]
                 )
 
-    types = {f.name: f.dataType.simpleString() for f in vectors.schema}
-    return vectors.select("id", "label", "size", "embedding").mapInArrow(
-        run, f"id {types['id']}, label {types['label']}, size int, cells array<long>"
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return vectors.select("id", "h1", "kind", "size", "embedding").mapInArrow(
+        run, f"id {id_type}, h1 long, kind long, cells array<long>"
     )
 
 
-def compare_block(units: np.ndarray, first: np.ndarray, second: np.ndarray, copies: np.ndarray, cells: np.ndarray, cell: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of vectors that meet in ``cell``, between rows ``first`` and rows ``second``.
+def compare_block(units: np.ndarray, first: np.ndarray, second: np.ndarray, copies: np.ndarray, owners: np.ndarray, lower: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of vectors that meet in one cell, between rows ``first`` and rows ``second``.
 
     Returns how many others each row links to, and the least row that it is
-    connected to here.  Pairs that also meet in a lower cell are counted there.
+    connected to here.  Row ``owners[i]`` is also in the lower cell ``lower[i]``;
+    pairs that meet there already are counted there.
     """
     linked = units @ units.T >= threshold
     linked &= (first[:, None] & second[None, :]) | (second[:, None] & first[None, :])
     np.fill_diagonal(linked, False)
-    codes, place, counts = np.unique(cells, return_inverse=True, return_counts=True)
-    lower = (codes < cell) & (counts > 1)
+    codes, place, counts = np.unique(lower, return_inverse=True, return_counts=True)
     held = np.zeros((len(units), len(codes)), np.float32)
-    held[np.arange(len(units))[:, None], place.reshape(cells.shape)] = 1
-    held = held[:, lower]
+    held[owners, place] = 1
+    held = held[:, counts > 1]
     new = linked & (held @ held.T == 0)
     least = np.arange(len(units))
     while True:
@@ -152,29 +156,85 @@ def compare_block(units: np.ndarray, first: np.ndarray, second: np.ndarray, copi
         least = around
 
 
+def _groups_with_links(units: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which runs of rows may hold a link; runs of one size are compared in one go."""
+    found = sizes > SMALL
+    for size in np.unique(sizes[(sizes > 1) & ~found]):
+        runs = np.flatnonzero(sizes == size)
+        rows = units[starts[runs][:, None] + np.arange(size)]
+        cosines = rows @ rows.transpose(0, 2, 1)
+        cosines[:, np.arange(size), np.arange(size)] = -1
+        found[runs] = cosines.max(axis=(1, 2)) >= threshold - 1e-9
+    return found
+
+
+def _compare(table: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links within each run of rows with equal ``kind``, ``cell``, ``low`` and ``high``."""
+    keys = np.stack([table.column(c).to_numpy() for c in GROUP], axis=1)
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+    ends = np.append(starts[1:], len(keys))
+    ids, h1 = table.column("id").combine_chunks(), table.column("h1").combine_chunks()
+    embeddings, lower = table.column("embedding").combine_chunks(), table.column("lower").combine_chunks()
+    block, copies = table.column("block").to_numpy(), table.column("copies").to_numpy()
+    widths = np.diff(lower.offsets.to_numpy())
+    codes, bounds = lower.flatten().to_numpy(), np.append(0, np.cumsum(widths))
+    lengths = np.diff(embeddings.offsets.to_numpy())
+    for length in np.unique(lengths[starts]):  # vectors of one run are equally long
+        runs = lengths[starts] == length
+        rows = np.flatnonzero(lengths == length)
+        units = unit_rows(_matrix(embeddings.take(pa.array(rows))))
+        own_starts = np.searchsorted(rows, starts[runs])
+        for start, end, at in np.stack([starts[runs], ends[runs], own_starts], axis=1)[
+            _groups_with_links(units, own_starts, (ends - starts)[runs], threshold)
+        ]:
+            _, _, low, high = keys[start]
+            links, least = compare_block(
+                units[at : at + end - start], block[start:end] == low, block[start:end] == high, copies[start:end],
+                np.repeat(np.arange(end - start), widths[start:end]), codes[bounds[start] : bounds[end]], threshold,
+            )
+            kept = np.flatnonzero((links > 0) | (least < np.arange(len(least))))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(start + kept)), h1.take(pa.array(start + kept)), pa.array(links[kept].astype(np.int64)), ids.take(pa.array(start + least[kept]))],
+                ["id", "h1", "links", "least"],
+            )
+
+
 def _links(vectors: DataFrame, lattice: Lattice, threshold: float) -> DataFrame:
-    """(``id``, ``links``, ``least``) for each vector and cell in which it links to another."""
-    cells = _put_in_cells(vectors, lattice).select("id", "label", "size", F.explode("cells").alias("cell")).checkpoint()
-    cell = ["label", "size", "cell"]
+    """(``id``, ``h1``, ``links``, ``least``) for each vector and cell in which it links to another."""
+    held = _put_in_cells(vectors, lattice).checkpoint()
+    cells = held.select("id", "h1", "kind", F.explode("cells").alias("cell"))
     # Most cells hold one vector; they drop out before any vector is moved.
-    met = cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    met = cells.join(met, cell).withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    rows = met.join(vectors.select("id", "embedding", "copies"), "id").select("id", *cell, "block", "low", "high", "copies", "embedding")
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        _, _, cell, low, high = (k.as_py() for k in key)
-        units = unit_rows(_matrix(table.column("embedding").combine_chunks()))
-        block, copies = table.column("block").to_numpy(), table.column("copies").to_numpy()
-        links, least = compare_block(units, block == low, block == high, copies, lattice.cells(units), cell, threshold)
-        ids = table.column("id")
-        result = pa.table({"id": ids, "links": pa.array(links.astype(np.int64)), "least": ids.take(pa.array(least))})
-        return result.filter(pa.array((links > 0) | (least < np.arange(len(least)))))
+    met = cells.groupBy("kind", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = cells.join(met, ["kind", "cell"]).groupBy("id", "h1", "kind").agg(F.collect_list(F.struct("cell", "n")).alias("met"))
+    rows = met.join(vectors.select("id", "h1", "embedding", "copies"), ["id", "h1"])
+    rows = rows.withColumn("here", F.explode("met")).withColumn("cell", F.col("here.cell"))
+    lower = F.transform(F.filter("met", lambda m: m["cell"] < F.col("cell")), lambda m: m["cell"])
+    blocks = F.ceil(F.col("here.n") / BLOCK)
+    rows = rows.withColumn("lower", lower).withColumn("block", F.pmod(F.xxhash64("id", "h1"), blocks))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    rows = rows.select("id", "h1", *GROUP, "block", "copies", "lower", "embedding")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last run of a batch may go on in the next one.
+            keys = np.stack([batch.column(c).to_numpy() for c in GROUP], axis=1)
+            last = int(np.append(-1, np.flatnonzero((keys != keys[-1]).any(axis=1)))[-1]) + 1
+            over = waiting and any(waiting[-1].column(c)[0] != batch.column(c)[0] for c in GROUP)
+            if last or over:
+                yield from _compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]), threshold)
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from _compare(pa.Table.from_batches(waiting), threshold)
 
     id_type = vectors.schema["id"].dataType.simpleString()
-    return rows.groupBy(*cell, "low", "high").applyInArrow(compare, f"id {id_type}, links long, least {id_type}")
+    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(
+        compare, f"id {id_type}, h1 long, links long, least {id_type}"
+    )
 
 
 def duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, lattice: Lattice = Lattice()) -> DataFrame:
@@ -201,13 +261,13 @@ def duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, lattice: Latt
     classes = rows.where("usable").groupBy(*equal).agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     owners = (
         rows.where("usable").dropDuplicates(["vec_id", *equal]).withColumnRenamed("vec_id", "id").join(classes, [*equal, "id"])
-        .select("id", "label", "copies", "embedding", F.size("embedding").alias("size"))
+        .select("id", "h1", "copies", "embedding", F.size("embedding").alias("size"), F.xxhash64("label", F.size("embedding")).alias("kind"))
     )
     links = _links(owners, lattice, threshold).checkpoint()
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    counts = links.groupBy("id", "h1").agg(F.sum("links").alias("links"))
     groups = star_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     found = (
-        classes.join(counts, "id", "left")
+        classes.join(counts, ["id", "h1"], "left")
         .join(groups.withColumnRenamed("label", "component"), "id", "left")
         .select(
             *equal,

@@ -63,6 +63,7 @@ def test_no_vectors_and_null_ids(spark):
 
 def test_a_pair_is_counted_in_its_lowest_common_cell_only():
     units = np.array([[1.0, 0], [1.0, 0]])
-    cells, both = np.array([[5, 9], [9, 5]]), np.array([True, True])
-    assert compare_block(units, both, both, np.array([1, 1]), cells, 5, 0.9)[0].tolist() == [1, 1]
-    assert compare_block(units, both, both, np.array([1, 1]), cells, 9, 0.9)[0].tolist() == [0, 0]
+    both, copies, nobody = np.array([True, True]), np.array([1, 1]), np.zeros(0, np.int64)
+    assert compare_block(units, both, both, copies, nobody, nobody, 0.9)[0].tolist() == [1, 1]
+    owners, lower = np.array([0, 1]), np.array([5, 5])
+    assert compare_block(units, both, both, copies, owners, lower, 0.9)[0].tolist() == [0, 0]
