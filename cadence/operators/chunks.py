@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 5_000_000
-MAX_HOT_KEYS = 200_000
 
 
 def with_chunks(df: DataFrame, key: str, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -39,9 +38,8 @@ def with_chunks(df: DataFrame, key: str, order: str, rows_per_chunk: int = ROWS_
             ((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).alias("_width"),
         )
     )
-    hot = stats.limit(MAX_HOT_KEYS + 1)
-    # The number of hot keys is bounded by rows / rows_per_chunk; cap the broadcast anyway.
-    hot = F.broadcast(hot)
+    # At most one row for each rows_per_chunk input rows, so it stays small enough to broadcast.
+    hot = F.broadcast(stats)
     joined = df.join(hot, key, "left")
     chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")

@@ -41,6 +41,27 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_files")
 
 
+def _json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(``file_name``, ``body``) of every ``.json`` file at any depth below ``folder``."""
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+
+
+def log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity-log files of JSON lines, as ``log_lines`` gives them; empty lines are left out.
+
+    Each file is read by one task and must be below 2 GB.
+    """
+    lines = F.posexplode(F.split("body", "\r?\n")).alias("at", "line")
+    numbered = _json_files(spark, folder).select("file_name", lines)
+    return numbered.where("line != ''").select("file_name", (F.col("at") + 1).alias("line_no"), "line")
+
+
+def song_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog files of one JSON object each, as ``song_files`` gives them."""
+    return _json_files(spark, folder)
+
+
 def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile-change messages from other systems."""
     return read_table(spark, data_dir, "user_updates")
