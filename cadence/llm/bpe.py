@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cadence.llm.lexicon import Lexicon, write_lexicon
 from cadence.llm.words import text_batches
 from cadence.session import ship_package
-from cadence.sources.tables import read_table
+from cadence.sources.tables import read_table, with_position
 
 VOCABULARY = "word_bpe_49k.json"
 # A word is frequent if it makes up at least one in so many of all words, so there are no more than that.
@@ -161,13 +161,14 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
     return names
 
 
-def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = True) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = True, ordered: bool = False) -> DataFrame:
     """Encode the column ``text`` of every row.
 
     Returns the rows' ``doc_id``, ``token_ids`` (binary: little-endian unsigned
     32-bit integers, no special tokens added) and, if asked for, ``decoded``, the
-    text that those ids decode to.  A null or empty text has no tokens.  Ids may
-    be null or repeated; other columns are left out.
+    text that those ids decode to.  If ``ordered``, ``position`` tells the rows'
+    order in ``docs`` (see ``with_position``).  A null or empty text has no tokens.
+    Ids may be null or repeated; other columns are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -185,11 +186,14 @@ def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_W
             if decoded:
                 back = [merger.decode(np.frombuffer(x, "<u4")) for x in ids]
                 columns["decoded"] = pa.array(back, pa.binary()).cast(pa.string())
+            if ordered:
+                columns["position"] = part.column("position")
             yield pa.RecordBatch.from_pydict(columns)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_id}, token_ids binary" + ", decoded string" * decoded
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = f"doc_id {doc_id}, token_ids binary" + ", decoded string" * decoded + ", position long" * ordered
+    rows = docs.select("doc_id", "text")
+    return (with_position(rows) if ordered else rows).mapInArrow(run, schema)
 
 
 def own_vocabulary() -> str:
@@ -198,9 +202,9 @@ def own_vocabulary() -> str:
 
 
 def encode_corpus(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row."""
-    ids = encode(docs, own_vocabulary(), decoded=False)
-    return ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """``position`` (the rows' order in ``docs``), ``doc_id``, ``n_tokens`` and ``token_ids`` of every row."""
+    ids = encode(docs, own_vocabulary(), decoded=False, ordered=True)
+    return ids.select("position", "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

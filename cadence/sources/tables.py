@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -67,6 +68,26 @@ def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_updates")
 
 
+def with_position(df: DataFrame) -> DataFrame:
+    """Add ``position``, which grows from row to row in the order in which ``df`` was written or sorted.
+
+    Spark reads large files first.  Rows read from Parquet files are therefore
+    counted through in the order of the files' part numbers, from 0.  Rows of
+    a frame that isn't read from files directly keep the frame's own order.
+    """
+    try:
+        rows = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    except AnalysisException:
+        return df.withColumn("position", F.monotonically_increasing_id())
+    name = F.element_at(F.split("__file", "/"), -1)
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("long")
+    earlier = Window.orderBy(number("^part-([0-9]+)"), number("[.-]c([0-9]+)[.]"), "__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
+    files = files.select("__file", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    placed = rows.join(F.broadcast(files), "__file")
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("__before") + F.col("__row")).alias("position"))
+
+
 def input_id(*frames: DataFrame) -> str:
     """Names the files that the frames read by path, size and time of change: changed input, another name."""
     parts = []

@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each training document."""
+    """Token ids of each training document, with its ``position`` in training."""
     return bpe.encode_corpus(docs)
 
 
@@ -50,7 +50,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages in order, from the table ``documents``."""
+    """All stages in order, from the table ``documents``.
+
+    Rows come in any order; ``position`` is the training order.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))

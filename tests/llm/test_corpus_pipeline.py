@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cadence.sources.tables import read_table
 
@@ -22,3 +24,15 @@ def test_each_stage_keeps_the_columns_and_the_last_gives_tokens(spark, sf01):
 
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_positions_give_the_order_in_which_the_mix_was_written(spark, tmp_path):
+    # Later parts hold longer texts, so files are read in another order than they were written in.
+    rows = [(i % 50, " ".join(f"w{i}x{j}" for j in range(1 + i))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(6, F.length("text"))
+    docs.sortWithinPartitions(F.length("text")).write.option("maxRecordsPerFile", 20).parquet(str(tmp_path / "mix"))
+    mix = spark.read.parquet(str(tmp_path / "mix"))
+    assert [r.doc_id for r in mix.collect()] != [i for i, _ in rows]
+    tokens = corpus_pipeline.encode_texts(spark, mix, "").orderBy("position").collect()
+    assert [r.position for r in tokens] == list(range(300))
+    assert [r.doc_id for r in tokens] == [i for i, _ in rows]
