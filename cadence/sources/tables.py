@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.session import checkpoint_root
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,25 +44,36 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_files")
 
 
-def _json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(``file_name``, ``body``) of every ``.json`` file at any depth below ``folder``."""
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(folder, wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+def _json_files(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Text of every ``.json`` file at any depth below ``folder``."""
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(folder, **options)
 
 
 def log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Activity-log files of JSON lines, as ``log_lines`` gives them; empty lines are left out.
 
-    Each file is read by one task and must be below 2 GB.
+    Large files are read in blocks by many tasks.  A line's number is its place
+    in its block plus the lines of the blocks before.  The lines are kept
+    in a checkpoint, since a second reading could cut the files into other blocks.
     """
-    lines = F.posexplode(F.split("body", "\r?\n")).alias("at", "line")
-    numbered = _json_files(spark, folder).select("file_name", lines)
-    return numbered.where("line != ''").select("file_name", (F.col("at") + 1).alias("line_no"), "line")
+    checkpoint_root(spark)
+    lines = _json_files(spark, folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    ).checkpoint()
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = lines.where("line != ''").join(F.broadcast(blocks), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def song_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog files of one JSON object each, as ``song_files`` gives them."""
-    return _json_files(spark, folder)
+    files = _json_files(spark, folder, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
 def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cadence.sources import tables
 
 
@@ -20,3 +22,21 @@ def test_log_and_song_folders(spark, tmp_path):
     songs.mkdir()
     (songs / "s.json").write_text('{\n "title": "T"\n}')
     assert [r.body for r in tables.song_folder(spark, str(songs)).collect()] == ['{\n "title": "T"\n}']
+
+
+def test_a_large_log_file_is_read_in_blocks(spark, tmp_path):
+    # Lines made up for this test.
+    lines = [f'{{"page": "{"x" * (i % 70)}", "n": {i}}}' if i % 10 else "" for i in range(1, 5001)]
+    (tmp_path / "a.json").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "b.json").write_text("\n".join(lines[:30]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        log = tables.log_folder(spark, str(tmp_path))
+        got = {(r.file_name[-6:], r.line_no): r.line for r in log.collect()}
+        tasks = log.where("file_name LIKE '%a.json'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {("a.json", i): line for i, line in enumerate(lines, 1) if line}
+    assert got == want | {("b.json", i): line for i, line in enumerate(lines[:30], 1) if line}
+    assert tasks > 1
