@@ -27,7 +27,7 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 # Encodings from the smallest alphabet to the largest; a string has the first that holds all its characters.
 ALPHABETS = [DIGITS + "ABCDEF", DIGITS + LOWER, UPPER + DIGITS, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/_-"]
 ORDINARY_SHARE = 0.01
-LONGEST_TESTED = 512
+WINDOW = 512
 
 
 def base_spans(text: Column) -> Column:
@@ -66,25 +66,36 @@ def _moments(codes: Column, alphabet: Column) -> Column:
     return F.aggregate(codes, start, step)
 
 
-def randomness(candidate: Column) -> Column:
-    """Struct ``p`` and ``class``: how well the string fits random characters, and its length class.
+def windows(candidate: Column) -> Column:
+    """The whole string, or if it is longer than 512 characters, windows of that length that cover it.
 
-    ``p`` is three times the least p-value of the three tests.  Strings are judged
-    by their first 512 characters, plenty for all tests.
+    Each begins in the middle of the one before, and the last one ends with the
+    string, so a random stretch isn't judged only together with what surrounds it.
+    """
+    last = F.length(candidate) - WINDOW + 1
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(WINDOW // 2)), F.array(F.greatest(last, F.lit(1)))))
+    return F.transform(starts, lambda at: F.substr(candidate, at, F.lit(WINDOW)))
+
+
+def randomness(string: Column) -> Column:
+    """Struct ``p`` and ``class``: how well a string fits random characters, and its length class.
+
+    ``p`` is three times the least p-value of the three tests.
     """
-    head = F.substring(candidate, 1, LONGEST_TESTED)
     encoding = F.coalesce(
-        *[F.when(F.translate(head, a, "") == "", F.lit(a)) for a in ALPHABETS], F.lit(ALPHABETS[-1])
+        *[F.when(F.translate(string, a, "") == "", F.lit(a)) for a in ALPHABETS], F.lit(ALPHABETS[-1])
     )
-    size = F.length(encoding).cast("double")
-    letters = F.regexp_extract_all(head, F.lit("."), F.lit(0))
-    codes = F.transform(letters, lambda c: (F.call_function("instr", encoding, c) - 1).cast("double"))
-    squares = F.aggregate(
-        F.array_distinct(letters),
-        F.lit(0.0),
-        lambda total, c: total + F.pow(F.length(head) - F.length(F.replace(head, c, F.lit(""))), F.lit(2)),
-    )
-    m = _moments(codes, size)
+
+    def sums(x: Column) -> Column:
+        string, encoding, size = x["string"], x["encoding"], x["size"]
+        letters = F.regexp_extract_all(string, F.lit("."), F.lit(0))
+        codes = F.transform(letters, lambda c: (F.call_function("instr", encoding, c) - 1).cast("double"))
+        squares = F.aggregate(
+            F.array_distinct(letters),
+            F.lit(0.0),
+            lambda total, c: total + F.pow(F.length(string) - F.length(F.replace(string, c, F.lit(""))), F.lit(2)),
+        )
+        return F.struct(_moments(codes, size).alias("m"), size.alias("size"), squares.alias("squares"))
 
     def tests(x: Column) -> Column:
         n, high, low, size, squares = x["m"]["n"], x["m"]["high"], x["m"]["n"] - x["m"]["high"], x["size"], x["squares"]
@@ -98,14 +109,15 @@ def randomness(candidate: Column) -> Column:
         p = F.least(F.lit(1.0), 3 * F.least(_tail(uneven), one_sided, 2 * _tail(serial)))
         return F.struct(p.alias("p"), (F.concat(size.cast("int"), F.lit("-"), F.floor(2 * F.log2(n)))).alias("class"))
 
-    inputs = F.array(F.struct(m.alias("m"), size.alias("size"), squares.alias("squares")))
-    return F.transform(inputs, tests)[0]
+    # Arrays of one element hold what would otherwise be worked out again for every character.
+    inputs = F.array(F.struct(string.alias("string"), encoding.alias("encoding"), F.length(encoding).cast("double").alias("size")))
+    return F.transform(F.transform(inputs, sums), tests)[0]
 
 
 def candidates(text: Column) -> Column:
-    """Long strings that mix letters and digits, with their test results."""
+    """Long strings that mix letters and digits, with the test results of their windows."""
     found = spans.find(text, "random", CANDIDATE, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"))
-    return F.transform(found, lambda s: F.struct(s.alias("span"), randomness(s["text"]).alias("test")))
+    return F.transform(found, lambda s: F.struct(s.alias("span"), F.transform(windows(s["text"]), randomness).alias("tests")))
 
 
 def ordinary_below(docs: DataFrame, share: float = ORDINARY_SHARE) -> dict[str, float]:
@@ -116,7 +128,7 @@ def ordinary_below(docs: DataFrame, share: float = ORDINARY_SHARE) -> dict[str,
     the upper end of their step, so the table has a fixed size and errs on the
     safe side.
     """
-    tests = docs.select(F.explode(candidates(F.col("text"))["test"]).alias("t")).select("t.class", "t.p")
+    tests = docs.select(F.explode(F.flatten(candidates(F.col("text"))["tests"])).alias("t")).select("t.class", "t.p")
     step = F.ceil(20 * F.log10(F.greatest(F.lit(1e-30), F.col("p"))))
     counts = tests.groupBy("class", step.cast("int").alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()
     limits: dict[str, float] = {}
@@ -139,7 +151,8 @@ def secrets(docs: DataFrame, share: float = ORDINARY_SHARE) -> DataFrame:
     limits = ordinary_below(docs, share)
     limit = F.create_map(*[F.lit(x) for pair in [("", 0.0), *sorted(limits.items())] for x in pair])
     text = F.coalesce(F.col("text"), F.lit(""))
-    looks_random = F.filter(candidates(text), lambda c: c["test"]["p"] > F.coalesce(F.element_at(limit, c["test"]["class"]), F.lit(0.0)))
+    passes = lambda t: t["p"] > F.coalesce(F.element_at(limit, t["class"]), F.lit(0.0))
+    looks_random = F.filter(candidates(text), lambda c: F.exists(c["tests"], passes))
     more = spans.apart_from(looks_random["span"], F.col("base"))
     return docs.withColumn("base", base_spans(text)).withColumn("found", spans.by_start(F.concat("base", more), KINDS))
 

@@ -60,6 +60,16 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert len(found - set(range(200))) <= 40
 
 
+def test_random_parts_of_long_strings_are_found(spark):
+    rng = random.Random(3)
+    key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+    start = "Assets/images2/" * 60
+    texts = [start + key(800) for _ in range(20)] + [start + key(800) + start for _ in range(20)] + [start * 2] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets(docs).where("size(found) > 0").select("doc_id").collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+
+
 def test_redaction_changes_only_secrets(spark):
     text = "é🙂 token = 'abcdefghijkl0123' and 0123456789abcdef0 end"
     rows = [(1, text, 5), (1, text, 5), (2, "clean", 5), (None, None, 5)]
