@@ -4,8 +4,10 @@ Strict formats with their checks give the base spans.  Beyond them, generous
 patterns propose spans that may overlap: numbers in groups, addresses in
 which "at" or "dot" is spelled out.  Boosted trees score each proposal by its
 format and the words before it.  They learn from the proposals that strict
-formats confirm or refute, over all documents, and a threshold for each
-pattern, set for a stated precision, selects what is added.
+formats confirm and those that a check refutes, over all documents; the many
+that are neither say nothing.  What confirms or refutes a proposal (a plus
+sign, an at sign, the number of digits) is hidden from the trees.  A threshold
+for each pattern, set for a stated precision, selects what is added.
 """
 
 from __future__ import annotations
@@ -36,6 +38,14 @@ CONTEXT = {
     "money": r"(?i)\b(?:card|visa|master|credit|debit|payment|iban|account|konto|carte|tarjeta)",
     "write": r"(?i)\b(?:mail|contact|write|reach|kontakt|schreib|contacto|courriel)",
 }
+# A country code, which only numbers in strict format have.
+COUNTRY = r"^\+[0-9]{1,3}[\x20.-]*"
+# Begins with or ends in a year: a date or a span of years.
+DATE = r"^(?:19|20)[0-9]{2}[\x20.-]+(?:[0-9]{1,2}|(?:19|20)[0-9]{2})(?:[^0-9]|$)|^[0-9]{1,2}[.-][0-9]{1,2}[.-](?:19|20)[0-9]{2}(?:[^0-9]|$)"
+# Endings of addresses: countries' two letters and the usual longer ones.
+ENDING = r"(?i)[^a-z0-9-](?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|app|dev|online|shop|site|tech|cloud|email|test|example|invalid)$"
+# A full stop and a blank end a sentence, not a part of an address.
+SENTENCE = r"\.\x20"
 PRECISION = 0.9
 LEAST_CASES = 50
 
@@ -88,18 +98,23 @@ def proposals(text: Column) -> Column:
     )
 
 
+def refuted(proposal: Column) -> Column:
+    """Whether a check rules out that the proposal is a phone number or an address."""
+    text = proposal["span"]["text"]
+    number = ~F.length(digits(text)).between(8, 15) | text.rlike(DATE)
+    return F.when(proposal["span"]["kind"] == "number", number).otherwise(text.rlike(SENTENCE) | ~text.rlike(ENDING))
+
+
 def features(proposal: Column) -> list[Column]:
-    """Format and context as small whole numbers."""
-    text, before = proposal["span"]["text"], proposal["before"]
-    groups = F.size(F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0)))
+    """Format and context as small whole numbers, without what confirms or refutes a proposal."""
+    before, is_number = proposal["before"], proposal["span"]["kind"] == "number"
+    text = F.regexp_replace(proposal["span"]["text"], COUNTRY, "")
+    user = F.regexp_extract(text, "^[A-Za-z0-9._-]+", 0)
     return [
         F.array_position(F.array(*map(F.lit, PROPOSALS)), proposal["span"]["kind"]).cast("int"),
-        F.least(F.length(digits(text)), F.lit(20)),
-        F.least(groups, F.lit(6)),
-        text.startswith("+").cast("int"),
-        text.contains("(").cast("int"),
-        text.contains(".").cast("int"),
-        text.contains("@").cast("int"),
+        (is_number & text.contains("(")).cast("int"),
+        (is_number & text.contains(".")).cast("int"),
+        (~is_number & user.rlike("[0-9._-]")).cast("int"),
         *[before.rlike(pattern).cast("int") for pattern in CONTEXT.values()],
     ]
 
@@ -113,8 +128,13 @@ def _learn(docs: DataFrame) -> tuple[float, list, dict[str, float]]:
         .select(F.explode("proposals").alias("p"), "base")
         .select(
             F.array(*features(F.col("p"))).alias("x"),
-            F.exists("base", lambda b: (b["start"] < F.col("p.span.end")) & (F.col("p.span.start") < b["end"])).alias("real"),
+            F.filter("base", lambda b: (b["start"] < F.col("p.span.end")) & (F.col("p.span.start") < b["end"]))["kind"].alias("kinds"),
+            refuted(F.col("p")).alias("refuted"),
+            F.when(F.col("p.span.kind") == "number", "phone").otherwise("email").alias("wanted"),
         )
+        .withColumn("real", F.array_contains("kinds", F.col("wanted")))
+        # Cards and IP addresses are no phone numbers.
+        .where(F.col("real") | F.col("refuted") | (F.size("kinds") > 0))
         .groupBy("x")
         .agg(F.sum(F.col("real").cast("long")).alias("real"), F.count(F.lit(1)).alias("n"))
         .orderBy("x")
@@ -149,7 +169,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     if limits:
         limit = F.create_map(*[F.lit(v) for pair in sorted(limits.items()) for v in pair])
         chosen = F.filter(
-            proposals(text), lambda p: probability(features(p), start, trees) >= F.coalesce(limit[p["span"]["kind"]], F.lit(2.0))
+            proposals(text),
+            lambda p: ~refuted(p) & (probability(features(p), start, trees) >= F.coalesce(limit[p["span"]["kind"]], F.lit(2.0))),
         )
         more = spans.apart_from(chosen["span"], F.col("base"))
     return docs.withColumn("base", base_spans(text)).withColumn("found", F.concat("base", more))

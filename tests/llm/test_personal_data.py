@@ -67,3 +67,24 @@ def test_numbers_like_confirmed_ones_are_added(spark, noise):
     got = {r.doc_id: r.spans for r in personal_data(docs).select("doc_id", joined(F.col("found")).alias("spans")).collect()}
     assert all(got[i].startswith("phone:") for i in range(300))
     assert not any(got[i] for i in range(300, 600))
+    assert got[680].startswith("written_email:")
+
+
+def test_common_national_numbers_and_written_addresses_are_added(spark):
+    rng = random.Random(2)
+    group = lambda n: "".join(rng.choices("0123456789", k=n))
+    name = lambda: rng.choice(["jane.doe", "max_m", "r2", "info"])
+    number = lambda: f"({group(3)}) 555-{group(4)}"
+    texts = [f"please call {number()} today" for _ in range(900)]
+    texts += [f"you can write to {name()} (at) example (dot) com soon" for _ in range(450)]
+    texts += [f"you can write to {name()} at example dot com soon" for _ in range(450)]
+    texts += [f"please call +1 {number()} today" for _ in range(100)]
+    texts += [f"you can write to {name()}@example.com soon" for _ in range(100)]
+    texts += [f"order {group(5)} {group(5)} is done" for _ in range(300)]
+    texts += [f"order {group(3)} {group(4)} is done" for _ in range(300)]
+    texts += ["they sat at home. Then it rained"] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data(docs).select("doc_id", joined(F.col("found")).alias("spans")).collect()}
+    assert all(got[i].startswith("number:") for i in range(900))
+    assert all(got[i].startswith("written_email:") for i in range(900, 1800))
+    assert not any(got[i] for i in range(2000, 2900))
