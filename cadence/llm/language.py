@@ -147,9 +147,11 @@ def learn(docs: DataFrame, texts: int = TEXTS, letters: int = LETTERS) -> Langua
     Without any row the model knows no language.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    # First only hashes are compared, then the few chosen texts are read.
-    chosen = labelled.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts)
+    # First only hashes are compared, in 64 parts for each language and then among the best of each; then the chosen texts are read.
+    chosen = labelled.select("lang", "hash").distinct()
+    for group in (["lang", F.col("hash") % 64], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts)
     rows = labelled.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
     middle = F.greatest(F.lit(1), ((F.length("text") - letters) / 2).cast("int"))
     sample = rows.groupBy("lang", "hash").agg(F.first(F.substring("text", middle, F.lit(letters))).alias("text"))
