@@ -20,8 +20,10 @@ from cadence.functions.timefn import (
     weekday_flag,
 )
 from cadence.operators.facts import has_user, is_play
+from cadence.operators.quantiles import exact_percentiles
 from cadence.sources import tables
 
+SESSION_PERCENTILES = (25, 50, 75, 90)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +214,42 @@ def session_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def session_length_by_level(log: DataFrame) -> DataFrame:
+    """Session lengths in seconds and plays per session of free and paid users: mean and exact percentiles.
+
+    Sessions of visitors without an account don't count.  A session belongs to
+    the level of its first action with a user, whatever it changes to later.  A percentile
+    is a length or play count that occurs, not a value between two.
+    """
+    # Missing values rank last.
+    order = [part for c in ("ts", "itemInSession", "level") for part in (F.col(c).isNull(), F.col(c).alias(c))]
+    first = F.min(F.when(F.col("userId").isNotNull(), F.struct(*order)))
+    sessions = (
+        log.where("session_id IS NOT NULL")
+        .groupBy("session_id")
+        .agg(first.alias("first"), (F.max("ts") - F.min("ts")).alias("length"), F.count_if(is_play()).alias("plays"))
+        .where("first IS NOT NULL")
+        .select("first.level", "length", "plays")
+    )
+    report = sessions.groupBy("level").agg(
+        F.count(F.lit(1)).alias("sessions"), F.avg(F.col("length") / 1000).alias("length_mean"), F.avg("plays").alias("plays_mean")
+    )
+    for value in ("length", "plays"):
+        found = exact_percentiles(sessions, "level", value, SESSION_PERCENTILES)
+        wide = found.groupBy(F.col("level").alias("_level")).agg(
+            *[F.max(F.when(F.col("percent") == p, F.col(value))).alias(f"{value}_p{p}") for p in SESSION_PERCENTILES]
+        )
+        report = report.join(wide, F.col("level").eqNullSafe(F.col("_level")), "left").drop("_level")
+    return report.select(
+        "level",
+        "sessions",
+        "length_mean",
+        *[(F.col(f"length_p{p}") / 1000).alias(f"length_p{p}") for p in SESSION_PERCENTILES],
+        "plays_mean",
+        *[f"plays_p{p}" for p in SESSION_PERCENTILES],
+    )
+
+
 def approx_session_length_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, p90 and p99 session length by Spark's quantile sketch.
 
@@ -380,6 +418,10 @@ def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_summary(_log(spark, data_dir))
 
 
+def session_length_by_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_length_by_level(_log(spark, data_dir))
+
+
 def approx_session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_session_length_quantiles(_log(spark, data_dir))
 
@@ -536,3 +578,17 @@ SELECT g.cohort_week, CAST(g.week_offset AS INTEGER) AS week_offset,
        CAST(coalesce(n.active, 0) AS BIGINT) AS active, coalesce(n.active, 0) / g.size AS retention
 FROM g LEFT JOIN n ON n.cohort_week = g.cohort_week AND n.week_offset = g.week_offset
 """
+
+SESSION_LENGTH_BY_LEVEL_SQL = """
+WITH firsts AS (SELECT session_id, level FROM listen_log WHERE userId IS NOT NULL AND session_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY ts, itemInSession, level) = 1),
+s AS (SELECT session_id, (max(ts) - min(ts)) / 1000.0 AS length, count(*) FILTER (page = 'NextSong') AS plays
+      FROM listen_log GROUP BY session_id)
+SELECT level, count(*) AS sessions, avg(length) AS length_mean,
+       quantile_disc(length, 0.25) AS length_p25, quantile_disc(length, 0.5) AS length_p50,
+       quantile_disc(length, 0.75) AS length_p75, quantile_disc(length, 0.9) AS length_p90,
+       avg(plays) AS plays_mean,
+       quantile_disc(plays, 0.25) AS plays_p25, quantile_disc(plays, 0.5) AS plays_p50,
+       quantile_disc(plays, 0.75) AS plays_p75, quantile_disc(plays, 0.9) AS plays_p90
+FROM firsts JOIN s USING (session_id) GROUP BY level
+"""

@@ -7,12 +7,17 @@ in the warehouse layout:
   buckets, so time filters skip row groups and the fact-to-song join needs
   no shuffle;
 * ``songs`` bucketed on ``song_id`` with the same bucket count;
-* ``users`` and ``artists`` plain (small; joins broadcast them);
+* ``users`` in slices of its key, so an upsert writes only the slices of the
+  users that changed;
+* ``artists`` plain (small; joins broadcast it);
 * ``time`` derived from the stored fact table.
 
 Every table write is a new version switched in atomically by the table
 store and recorded with the run id, so an interrupted run restarted with
 the same run id keeps the tables it finished and rewrites the rest whole.
+
+Later batches of the log add files to the stored tables and switch all of
+them at once (:func:`apply_log_increment`); the files written before stay as they are.
 """
 
 from __future__ import annotations
@@ -23,14 +28,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.textfn import utf8_length
 from cadence.operators.constraints import audit_key
-from cadence.operators.latest import latest_per_key
 from cadence.plans import loads
 from cadence.plans.loads import LOAD_ACTIVITY_LOG_SQL, LOAD_SONG_CATALOG_SQL
 from cadence.plans.star import (
     ARTISTS_SQL,
     FACTS_CTE,
     TIME_SQL,
+    STAR_LAYOUT,
     USERS_SQL,
     build_artists,
     build_songplays,
@@ -39,7 +45,7 @@ from cadence.plans.star import (
     build_users,
     store_star_table,
 )
-from cadence.schemas import LOG_SCHEMA, STAR_KEYS, USERS_COLUMNS
+from cadence.schemas import LOG_SCHEMA, STAR_KEYS, STAR_REQUIRED, STAR_WIDTHS, USERS_COLUMNS
 from cadence.sources import tables
 from cadence.sources.store import TableStore, default_store
 
@@ -109,78 +115,188 @@ def apply_log_increment(
     max_rejects: int = loads.MAX_LOG_REJECTS,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Add a later batch of log lines to a stored star schema.
+    """Add a later batch of log lines to a stored star schema; returns the stored facts.
 
     The result equals a full reload over all lines, songplay ids aside:
     new facts get fresh ids above the current maximum, users seen in the
     batch are re-derived from all their staged rows, and ``time`` gains
     the new seconds.  Rejects of both batches count against the budget.
+
+    Facts, calendar and staged rows get new files besides the old ones; of
+    the users only the slices of those in the batch are written.  All tables
+    are switched at once.  A batch given again under the same ``run_id`` adds nothing.
     """
-    spark = store.spark
+    run_id = run_id or uuid.uuid4().hex
+    if "songplays" in store.finished(run_id):
+        return store.read("songplays")
     staged = loads.stage_feed(store, "staging_events", loads.parse_log_lines(new_lines), keep_text="line")
-    earlier_rejects = store.read("staging_events_rejects").count()
-    loads.check_log_policy(staged, max_rejects, earlier_rejects)
-    new_rows = (
-        spark.read.schema(LOG_SCHEMA).parquet(f"{staged.path}/_outcome=accepted")
-        if staged.accepted
-        else spark.createDataFrame([], LOG_SCHEMA)
+    now = store.records(["staging_events_rejects"])
+    loads.check_log_policy(staged, max_rejects, now["staging_events_rejects"]["rows"])
+    events = loads.accepted_record(store, staged, LOG_SCHEMA, run_id)
+    new_rows = store.spark.read.schema(LOG_SCHEMA).parquet(events["path"])
+    old = store.snapshot(["staging_events", "staging_songs", "time"])
+
+    facts = store.stage_append("songplays", build_songplays(new_rows, old["staging_songs"]), identity="songplay_id", run_id=run_id)
+    new_facts = store.spark.read.schema("start_time timestamp_ntz").parquet(facts["path"])
+    seconds = build_time(new_facts).join(old["time"].select("start_time"), "start_time", "left_anti")
+
+    seen = new_rows.where(F.col("userId").isNotNull()).select("userId").distinct()
+    history = old["staging_events"].unionByName(new_rows).join(seen, "userId", "left_semi")
+    users = store.stage_merge("users", build_users(history), seen.withColumnRenamed("userId", "user_id"), run_id)
+    store.switch(
+        store.extended(events),
+        store.extended(loads.quarantine_record(store, staged, run_id)),
+        users,
+        store.stage_append("time", seconds, run_id=run_id),
+        facts,
     )
-    new_rejects = loads.rejected_rows(spark, staged).select("file_name", "line_no", "reason", "line")
-
-    old_events = store.read("staging_events")
-    catalog = store.read("staging_songs")
-    old_facts = store.read("songplays")
-    old_users = store.read("users")
-    old_time = store.read("time")
+    return store.read("songplays")
 
-    seed = (old_facts.select(F.max("songplay_id")).first()[0] or -1) + 1
-    new_facts = build_songplays(new_rows, catalog, id_seed=seed)
 
-    all_events = old_events.unionByName(new_rows)
-    touched = new_rows.where(F.col("userId").isNotNull()).select(F.col("userId").alias("user_id")).distinct()
-    touched_rows = all_events.join(
-        touched.withColumnRenamed("user_id", "userId"), "userId", "left_semi"
-    )
-    users = old_users.join(touched, "user_id", "left_anti").unionByName(
-        build_users(touched_rows).select(*USERS_COLUMNS)
-    )
+def latest_profiles(updates: DataFrame) -> DataFrame:
+    """One profile for each user with messages: that of the greatest ``updated_at``, then ``update_id``.
 
-    # Materialize the new tables before switching any of them.
-    store.write(
-        "staging_events_rejects",
-        store.read("staging_events_rejects").unionByName(new_rejects),
-        run_id=run_id,
-    )
-    facts = store_star_table(store, "songplays", old_facts.unionByName(new_facts), run_id)
-    new_seconds = build_time(new_facts.select("start_time")).join(
-        old_time.select("start_time"), "start_time", "left_anti"
-    )
-    store_star_table(store, "users", users, run_id)
-    store_star_table(store, "time", old_time.unionByName(new_seconds), run_id)
-    store.write("staging_events", all_events, run_id=run_id)
-    return facts
+    Repeated messages and their order make no difference.
+    """
+    best = F.max(F.struct("updated_at", "update_id", *USERS_COLUMNS[1:])).alias("best")
+    return updates.where("user_id IS NOT NULL").groupBy("user_id").agg(best).select("user_id", *[f"best.{c}" for c in USERS_COLUMNS[1:]])
 
 
 def upsert_users(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace every row of each updated user by its latest update.
 
-    The winning update has the greatest ``updated_at``, ties broken by the
-    greater ``update_id``; identical messages count once.  Users without
-    updates keep their rows; updated users absent from ``users`` are added.
-    Applying the same updates again gives the same table.
+    Users without updates keep their rows; updated users absent from
+    ``users`` are added.  Applying the same updates again gives the same table.
     """
-    ranked = latest_per_key(
-        updates.dropDuplicates(["update_id"]).withColumn(
-            "_order", F.struct("updated_at", "update_id")
-        ),
-        "user_id",
-        "_order",
-    )
-    winners = ranked.select(*USERS_COLUMNS)
+    winners = latest_profiles(updates)
     kept = users.join(winners.select("user_id"), "user_id", "left_anti")
     return kept.select(*USERS_COLUMNS).unionByName(winners)
 
 
+def upsert_stored_users(store: TableStore, updates: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Apply profile changes to the stored users, as :func:`upsert_users` does; returns the stored table.
+
+    Only users whose stored rows differ from their latest profile are
+    written, with the slices of the table that hold them.  Updates that change
+    nothing, such as those applied before, write nothing.
+    """
+    stored = store.read("users").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.first(F.struct(*USERS_COLUMNS[1:])).alias("stored")
+    )
+    latest = latest_profiles(updates).join(stored, "user_id", "left")
+    same = (F.col("rows") == 1) & F.col("stored").eqNullSafe(F.struct(*USERS_COLUMNS[1:]))
+    changed = latest.where(~F.coalesce(same, F.lit(False))).select(*USERS_COLUMNS).persist()
+    try:
+        if not changed.isEmpty():
+            store.switch(store.stage_merge("users", changed, changed.select("user_id"), run_id))
+    finally:
+        changed.unpersist()
+    return store.read("users")
+
+
+def load_then_upsert(store: TableStore, lines: DataFrame, files: DataFrame, updates: DataFrame) -> DataFrame:
+    """The initial load, then profile changes from other systems on its stored users; returns the users.
+
+    A load that fails leaves the users as they were.
+    """
+    run_initial_load(store, lines, files)
+    return upsert_stored_users(store, updates)
+
+
+USER_KEYS = {"staging_events": "userId", "songplays": "user_id", "users": "user_id"}
+
+
+def cancelled_users(log: DataFrame) -> DataFrame:
+    """(``user_id``) of everyone who confirmed the cancellation of their account."""
+    rows = log.where("page = 'CancelConfirm' AND userId IS NOT NULL")
+    return rows.select(F.col("userId").alias("user_id")).distinct()
+
+
+def erase_users(store: TableStore, users: DataFrame) -> DataFrame:
+    """Remove everything about some users from the stored staging and star tables.
+
+    Returns (table_name, rows_before, rows_after) of all seven tables.
+    Afterwards each table holds what it would hold had the log never
+    mentioned the users; other facts keep their ids.  Tables without such a row
+    keep their files.  The others are written anew and switched at once, so
+    that :meth:`TableStore.snapshot` never gives a half-erased star; then the files that this store
+    object wrote and no table uses any more are emptied.  Older files of other runs, and
+    quarantined log lines, are left to an operator.
+    """
+    before = store.records(ALL_TABLES)
+    stored = store.snapshot(ALL_TABLES)
+    new: dict[str, dict] = {}
+    for name, key in USER_KEYS.items():
+        gone = users.select(F.col("user_id").alias(key))
+        if not stored[name].join(gone, key, "left_semi").isEmpty():
+            new[name] = store.stage_again(name, stored[name].join(gone, key, "left_anti").select(*stored[name].columns))
+    if "songplays" in new:
+        left = store.spark.read.schema("start_time timestamp_ntz").parquet(new["songplays"]["path"]).distinct()
+        new["time"] = store.stage_again("time", stored["time"].join(left, "start_time", "left_semi"))
+    if new:
+        store.switch(*new.values())
+        store.forget_replaced()
+    return store.spark.createDataFrame(
+        [(name, before[name]["rows"], new.get(name, before[name])["rows"]) for name in ALL_TABLES],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
+
+
+def store_clean_star(store: TableStore, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Write the five star tables, and publish those that keep their declared constraints.
+
+    Returns (table_name, column_name, rule, rows) for every broken rule: 'required'
+    counts NULLs, 'width' strings over their limit of UTF-8 bytes.  The rules are
+    counted while the tables are written; all clean tables are switched
+    at once, the others stay as they were.  Facts without a user are reported here instead of stopping the write.
+    """
+    tables_of = {
+        "songplays": lambda: build_songplays(log, catalog, require_user=False),
+        "users": lambda: build_users(log),
+        "songs": lambda: build_songs(catalog),
+        "artists": lambda: build_artists(catalog),
+        "time": lambda: build_time(store.spark.read.schema("start_time timestamp_ntz").parquet(staged["songplays"]["path"])),
+    }
+    staged: dict[str, dict] = {}
+    broken = []
+    for name in STAR_TABLES:
+        rules = {f"{c} required": F.count_if(F.col(c).isNull()) for c in STAR_REQUIRED[name]}
+        rules |= {f"{c} width": F.count_if(utf8_length(c) > width) for c, width in STAR_WIDTHS[name].items()}
+        staged[name] = store.stage(name, tables_of[name](), measures=rules, **STAR_LAYOUT[name])
+        broken += [(name, *rule.split(" "), rows) for rule, rows in staged[name]["measures"].items() if rows]
+    dirty = {b[0] for b in broken}
+    if clean := [record for name, record in staged.items() if name not in dirty]:
+        store.switch(*clean)
+    return store.spark.createDataFrame(broken, "table_name string, column_name string, rule string, rows bigint")
+
+
+DIMENSION_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+
+
+def star_join_coverage(store: TableStore) -> DataFrame:
+    """How many stored facts each dimension join loses or multiplies.
+
+    One row per dimension: facts, unmatched (facts without a dimension row
+    of their key), multiplied (with several) and joined_rows of the inner join.  Facts and
+    dimension rows are counted for each key before they meet, so a frequent key is one row of the join.
+    """
+    star = store.snapshot(STAR_TABLES)
+    report = None
+    for name, key in DIMENSION_KEYS.items():
+        plays = star["songplays"].groupBy(key).agg(F.count(F.lit(1)).alias("plays"))
+        held = star[name].groupBy(key).agg(F.count(F.lit(1)).alias("held"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+        one = plays.join(held, key, "left").agg(
+            total("plays").alias("facts"),
+            total(F.when(F.col("held").isNull(), F.col("plays"))).alias("unmatched"),
+            total(F.when(F.col("held") > 1, F.col("plays"))).alias("multiplied"),
+            total(F.col("plays") * F.col("held")).alias("joined_rows"),
+        )
+        one = one.select(F.lit(name).alias("dimension"), "*")
+        report = one if report is None else report.unionByName(one)
+    return report
+
+
 def write_star_layout(store: TableStore, log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Store the five star tables built from typed inputs; (table_name, rows)."""
     store_star_table(store, "songplays", build_songplays(log, catalog))
@@ -228,13 +344,44 @@ INCREMENT_CUTOFF = "2018-12-17"
 
 def incremental_log_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial load of the lines filed before the cutoff day, then the rest as a batch."""
-    store = TableStore(spark, f"{default_store(spark).root}/increment-{uuid.uuid4().hex[:8]}")
+    store = new_store(spark, "increment")
     lines = tables.log_lines(spark, data_dir)
     early = loads.file_date(F.col("file_name")) < F.lit(INCREMENT_CUTOFF).cast("date")
     run_initial_load(store, lines.where(early), tables.song_files(spark, data_dir))
     return apply_log_increment(store, lines.where(~F.coalesce(early, F.lit(False))))
 
 
+def new_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A store of its own for one run, below the default one."""
+    return TableStore(spark, f"{default_store(spark).root}/{purpose}-{uuid.uuid4().hex[:8]}")
+
+
+def load_then_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, files = tables.log_lines(spark, data_dir), tables.song_files(spark, data_dir)
+    return load_then_upsert(default_store(spark), lines, files, tables.user_updates(spark, data_dir))
+
+
+def erase_cancelled_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the typed feeds and their star, then erase everyone who cancelled their account."""
+    store = new_store(spark, "erasure")
+    log, catalog = tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    store.switch(store.stage("staging_events", log), store.stage("staging_songs", catalog))
+    write_star_layout(store, log, catalog)
+    return erase_users(store, cancelled_users(store.read("staging_events")))
+
+
+def check_star_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_clean_star(
+        new_store(spark, "checked"), tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir)
+    )
+
+
+def star_join_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = default_store(spark)
+    write_star_layout(store, tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
+    return star_join_coverage(store)
+
+
 def upsert_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all profile changes to the user dimension built from the typed log."""
     store = default_store(spark)
@@ -299,3 +446,8 @@ WHERE user_id NOT IN (SELECT user_id FROM w)
 UNION ALL
 SELECT user_id, first_name, last_name, gender, level FROM w
 """
+
+LOAD_THEN_UPSERT_SQL = f"""
+WITH listen_log AS ({LOAD_ACTIVITY_LOG_SQL}), song_catalog AS ({LOAD_SONG_CATALOG_SQL})
+SELECT * FROM ({UPSERT_USERS_SQL})
+"""

@@ -20,8 +20,8 @@ from cadence.schemas import (
     CATALOG_COLUMNS,
     LOG_COLUMNS,
     LOG_WIDTHS,
-    SONGPLAYS_REQUIRED,
-    SONGPLAYS_WIDTHS,
+    STAR_REQUIRED,
+    STAR_WIDTHS,
 )
 from cadence.sources import tables
 from cadence.plans.star import FACTS_CTE
@@ -269,7 +269,8 @@ def check_fact_constraints(log: DataFrame, catalog: DataFrame, fail_on_null: boo
         "location",
         F.col("userAgent").alias("user_agent"),
     )
-    report = rule_violation_counts(facts, SONGPLAYS_REQUIRED, SONGPLAYS_WIDTHS)
+    required = [c for c in STAR_REQUIRED["songplays"] if c in facts.columns]
+    report = rule_violation_counts(facts, required, STAR_WIDTHS["songplays"])
     if not fail_on_null:
         return report
     # A filter, unlike a column, is computed by every use of the report, counts included.

@@ -17,7 +17,7 @@ from cadence.operators.constraints import require_not_null
 from cadence.operators.facts import match_catalog
 from cadence.operators.identity import assign_identity
 from cadence.operators.latest import latest_per_key
-from cadence.schemas import SONGPLAYS_COLUMNS, SONGPLAYS_REQUIRED
+from cadence.schemas import SONGPLAYS_COLUMNS
 from cadence.sources import tables
 from cadence.sources.store import TableStore, default_store
 
@@ -114,19 +114,21 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store if store is not None else default_store(spark)
 
 
-def store_star_table(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Write one star table in its warehouse layout.
+# ``songplays`` and ``songs`` share their buckets, so the join of the two reads
+# matching buckets without a shuffle.  ``users`` is kept in slices of its key, of which
+# an upsert writes only those with changed users.  The small dimensions are broadcast by joins.
+STAR_LAYOUT: dict[str, dict] = {
+    "songplays": {"bucket_by": "song_id", "sort_by": "start_time", "identity": "songplay_id"},
+    "users": {"slice_by": "user_id"},
+    "songs": {"bucket_by": "song_id"},
+    "artists": {},
+    "time": {},
+}
 
-    ``songplays`` is bucketed on ``song_id`` and sorted on ``start_time``
-    within buckets; ``songs`` is bucketed on ``song_id`` with the same bucket
-    count, so the fact-to-song join reads matching buckets without a
-    shuffle.  The small dimensions are stored plain and broadcast by joins.
-    """
-    if name == "songplays":
-        return store.write(name, df, bucket_by="song_id", sort_by="start_time", run_id=run_id)
-    if name == "songs":
-        return store.write(name, df, bucket_by="song_id", run_id=run_id)
-    return store.write(name, df, run_id=run_id)
+
+def store_star_table(store: TableStore, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Write one star table in its warehouse layout."""
+    return store.write(name, df, run_id=run_id, **STAR_LAYOUT[name])
 
 
 def songplays_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -86,14 +86,22 @@ SONGPLAYS_FIELDS: list[tuple[str, T.DataType]] = [
     ("user_agent", T.StringType()),
 ]
 SONGPLAYS_COLUMNS = [name for name, _ in SONGPLAYS_FIELDS]
-# Required (NOT NULL) fact columns and fact string widths.
-SONGPLAYS_REQUIRED = ["user_id", "song_id", "artist_id"]
-SONGPLAYS_WIDTHS: dict[str, int] = {
-    "level": 4,
-    "song_id": 25,
-    "artist_id": 30,
-    "location": 60,
-    "user_agent": 200,
+
+# Columns of the star tables that must not be NULL.
+STAR_REQUIRED: dict[str, list[str]] = {
+    "songplays": ["songplay_id", "start_time", "user_id", "song_id", "artist_id"],
+    "users": ["user_id"],
+    "songs": ["song_id", "artist_id"],
+    "artists": ["artist_id"],
+    "time": ["start_time"],
+}
+# Byte widths of the star tables' string columns.
+STAR_WIDTHS: dict[str, dict[str, int]] = {
+    "songplays": {"level": 4, "song_id": 25, "artist_id": 30, "location": 60, "user_agent": 200},
+    "users": {"first_name": 20, "last_name": 20, "gender": 1, "level": 4},
+    "songs": {"song_id": 25, "title": 200, "artist_id": 30},
+    "artists": {"artist_id": 50, "name": 200, "location": 200},
+    "time": {},
 }
 
 USERS_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]

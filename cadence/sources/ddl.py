@@ -17,8 +17,8 @@ from cadence.schemas import (
     CATALOG_SCHEMA,
     LOG_SCHEMA,
     SONGPLAYS_FIELDS,
-    SONGPLAYS_REQUIRED,
-    SONGPLAYS_WIDTHS,
+    STAR_REQUIRED,
+    STAR_WIDTHS,
 )
 
 _SONGS = T.StructType(
@@ -50,11 +50,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "time": _TIME,
 }
 
-# Required columns and byte widths checked on append.
-REQUIRED = {"songplays": SONGPLAYS_REQUIRED, "songs": ["artist_id"]}
-WIDTHS = {"songplays": SONGPLAYS_WIDTHS}
-
-
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database and its seven empty tables; fails if one exists."""
     loc = f" LOCATION '{location}'" if location else ""
@@ -79,9 +74,9 @@ def append_rows(df: DataFrame, database: str, table: str) -> None:
 
     schema = TABLE_SCHEMAS[table]
     shaped = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if table in REQUIRED:
-        shaped = require_not_null(shaped, REQUIRED[table], table)
-    for col, width in WIDTHS.get(table, {}).items():
+    if table in STAR_REQUIRED:
+        shaped = require_not_null(shaped, STAR_REQUIRED[table], table)
+    for col, width in STAR_WIDTHS.get(table, {}).items():
         shaped = shaped.withColumn(
             col,
             F.when(

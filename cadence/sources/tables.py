@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.session import checkpoint_root
@@ -44,6 +44,13 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_files")
 
 
+def name_below(folder: str) -> Column:
+    """``file_name`` without what comes before the folder's own name."""
+    without_scheme = lambda path: F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/+", "/")
+    parent = without_scheme(F.lit(folder.rstrip("/").rpartition("/")[0]))
+    return F.substring(without_scheme(F.col("file_name")), F.length(parent) + 2, F.length("file_name"))
+
+
 def _json_files(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Text of every ``.json`` file at any depth below ``folder``."""
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(folder, **options)

@@ -44,8 +44,9 @@ class LogLoadSink:
             self.check_budget(store)  # a restart must not get past the failure that stopped the stream
             return
         staged = loads.stage_feed(store, ACCEPTED, loads.parse_log_lines(batch), keep_text="line")
-        loads.publish_quarantine(store, staged, run_id=key)
-        loads.publish_staged(store, staged, LOG_SCHEMA, run_id=key)
+        store.switch(
+            loads.accepted_record(store, staged, LOG_SCHEMA, key), loads.quarantine_record(store, staged, key)
+        )
         self.check_budget(store)
 
     def check_budget(self, store: TableStore) -> None:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
+from cadence.plans.loads import LoadFailed, load_json_folders
+from cadence.schemas import LOG_FIELDS
 from cadence.sources import tables
+from cadence.sources.store import TableStore
 
 
 def test_log_and_song_folders(spark, tmp_path):
@@ -40,3 +46,45 @@ def test_a_large_log_file_is_read_in_blocks(spark, tmp_path):
     want = {("a.json", i): line for i, line in enumerate(lines, 1) if line}
     assert got == want | {("b.json", i): line for i, line in enumerate(lines[:30], 1) if line}
     assert tasks > 1
+
+
+def made_up_tree(root, songs: dict[str, str]) -> tuple[str, str, str]:
+    """Folders of made-up log and catalog files, and a mapping file that finds the session under another key."""
+    files = {
+        "feed/logs/2018/11/a.json": '{"page": "Home", "deep": {"sid": 7}}\n{"page": "Home", "ts": 1.5}\n',
+        "feed/logs/b.json": '{"page": "Ab\n{"userId": "x"}\n',
+        "feed/logs/2018/empty.json": "",
+        "mapping.json": json.dumps({"jsonpaths": ["$.deep.sid" if n == "session_id" else f"$.{n}" for n, _ in LOG_FIELDS]}),
+    } | {f"feed/songs/{name}": text for name, text in songs.items()}
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    return str(root / "feed/logs"), str(root / "feed/songs"), str(root / "mapping.json")
+
+
+def test_folders_load_through_a_mapping_file(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    folders = made_up_tree(tmp_path / "good", {"x/y/s.json": '{\n "title": "T"\n}', "t.json": '{"title": "U"}'})
+    got = sorted(map(tuple, load_json_folders(store, *folders).collect()))
+    assert got == [
+        ("staging_events", "logs/2018/11/a.json", 1, 1),
+        ("staging_events", "logs/b.json", 0, 2),
+        ("staging_songs", "songs/t.json", 1, 0),
+        ("staging_songs", "songs/x/y/s.json", 1, 0),
+    ]
+    assert [(r.page, r.session_id) for r in store.read("staging_events").collect()] == [("Home", 7)]
+    assert {(r.file_name, r.line_no, r.reason) for r in store.read("staging_events_rejects").collect()} == {
+        ("logs/2018/11/a.json", 2, "bad_value"), ("logs/b.json", 1, "malformed"), ("logs/b.json", 2, "bad_value"),
+    }
+    # A run replaces both tables; one that fails on either feed changes none.
+    load_json_folders(store, *folders)
+    assert store.read("staging_events").count() == 1
+    bad = made_up_tree(tmp_path / "bad", {"s.json": '{"title": '})
+    with pytest.raises(LoadFailed, match="catalog"):
+        load_json_folders(store, *bad)
+    with pytest.raises(LoadFailed, match="rejected 3"):
+        load_json_folders(store, *folders, max_rejects=3)
+    (tmp_path / "bad" / "mapping.json").write_text('{"jsonpaths": ["$.page"]}')
+    with pytest.raises(LoadFailed, match="must list 18 paths"):
+        load_json_folders(store, *bad)
+    assert store.read("staging_events").count() == 1 and store.read("staging_songs").count() == 2

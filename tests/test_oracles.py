@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import activity, baskets, graphs, loads, pipeline, quality, rankings, sequences, star
+from cadence.plans import activity, baskets, cleaned, graphs, loads, pipeline, quality, rankings, sequences, star
 from cadence.streaming import jobs as streams
 from cadence.streaming import log_load
 from tests.compare import assert_same_rows
@@ -38,6 +38,9 @@ CASES = [
     ("free_user_adverts", activity.free_user_adverts_job, activity.FREE_USER_ADVERTS_SQL),
     ("heavy_users_hourly", activity.heavy_users_hourly_job, activity.HEAVY_USERS_HOURLY_SQL),
     ("session_summary", activity.session_summary_job, activity.SESSION_SUMMARY_SQL),
+    ("session_length_by_level", activity.session_length_by_level_job, activity.SESSION_LENGTH_BY_LEVEL_SQL),
+    ("one_fact_per_play", cleaned.one_fact_per_play_job, cleaned.ONE_FACT_PER_PLAY_SQL),
+    ("user_profile_history", cleaned.user_profile_history_job, cleaned.USER_PROFILE_HISTORY_SQL),
     ("churned_users", activity.churned_users_job, activity.CHURNED_USERS_SQL),
     ("paid_conversion_by_cohort", activity.paid_conversion_by_cohort_job, activity.PAID_CONVERSION_BY_COHORT_SQL),
     ("weekly_retention_cohorts", activity.weekly_retention_cohorts_job, activity.WEEKLY_RETENTION_COHORTS_SQL),
@@ -64,6 +67,7 @@ CASES = [
     ("late_log_lines", loads.late_log_lines_job, loads.LATE_LOG_LINES_SQL),
     ("resume_initial_load", pipeline.resume_initial_load_job, pipeline.RESUME_INITIAL_LOAD_SQL),
     ("upsert_users", pipeline.upsert_users_job, pipeline.UPSERT_USERS_SQL),
+    ("load_then_upsert", pipeline.load_then_upsert_job, pipeline.LOAD_THEN_UPSERT_SQL),
     ("audit_star_keys", pipeline.audit_star_keys_job, pipeline.AUDIT_STAR_KEYS_SQL),
     ("build_users", star.users_job, star.USERS_SQL),
     ("build_songs", star.songs_job, star.SONGS_SQL),
