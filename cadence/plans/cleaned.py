@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cadence.functions.textfn import normalize_text
 from cadence.functions.timefn import epoch_ms_to_timestamp
 from cadence.operators.chunks import ROWS_PER_CHUNK, neighbor_values
-from cadence.operators.facts import is_play
+from cadence.operators.facts import is_play, match_catalog
 from cadence.operators.nearest import match_nearest
+from cadence.operators.sequences import attribute_to_previous
+from cadence.plans.star import FACTS_CTE
 from cadence.schemas import USERS_COLUMNS
 from cadence.sources import tables
 
@@ -75,6 +77,25 @@ def user_profile_history(updates: DataFrame, rows_per_chunk: int = ROWS_PER_CHUN
     )
 
 
+def songplays_with_profile_history(log: DataFrame, catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Facts with the profile that their user had when the song was played.
+
+    A change counts from its own second on.  Facts without a user, or from before the
+    user's first message, have NULLs instead.
+    """
+    facts = match_catalog(log, catalog, ["ts", "userId", "level", "session_id"], ["song_id", "artist_id"]).select(
+        epoch_ms_to_timestamp("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "session_id", "song_id", "artist_id"
+    )
+    # Twice the seconds, so that a fact comes right after the change of its own second.
+    seconds = lambda at: F.expr(f"2 * timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {at})")
+    periods = user_profile_history(updates).withColumn("position", seconds("valid_from"))
+    profile = F.struct("first_name", "last_name", "gender", F.col("level").alias("profile_level"), "valid_from")
+    timed = facts.where("user_id IS NOT NULL").withColumn("position", seconds("start_time") + 1)
+    found = attribute_to_previous(timed, periods, "user_id", "position", profile, "profile").drop("position")
+    nobody = facts.where("user_id IS NULL").withColumn("profile", F.lit(None).cast(found.schema["profile"].dataType))
+    return found.unionByName(nobody).select(*facts.columns, "profile.*")
+
+
 def one_fact_per_play_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_fact_per_play(tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir))
 
@@ -83,6 +104,12 @@ def user_profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_profile_history(tables.user_updates(spark, data_dir))
 
 
+def songplays_with_profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songplays_with_profile_history(
+        tables.listen_log(spark, data_dir), tables.song_catalog(spark, data_dir), tables.user_updates(spark, data_dir)
+    )
+
+
 # ---------------------------------------------------------------- SQL of the same results
 
 ONE_FACT_PER_PLAY_SQL = """
@@ -109,3 +136,11 @@ SELECT user_id, first_name, last_name, gender, level, updated_at AS valid_from,
 FROM seen
 WHERE n = 1 OR first_name IS DISTINCT FROM f OR last_name IS DISTINCT FROM l OR gender IS DISTINCT FROM g OR level IS DISTINCT FROM v
 """
+
+SONGPLAYS_WITH_PROFILE_HISTORY_SQL = f"""
+WITH {FACTS_CTE},
+f AS (SELECT make_timestamp((ts // 1000) * 1000000) AS start_time, userId AS user_id, level, session_id, song_id, artist_id FROM facts),
+h AS ({USER_PROFILE_HISTORY_SQL})
+SELECT f.*, h.first_name, h.last_name, h.gender, h.level AS profile_level, h.valid_from
+FROM f LEFT JOIN h ON f.user_id = h.user_id AND h.valid_from <= f.start_time AND (h.valid_to IS NULL OR h.valid_to > f.start_time)
+"""

@@ -7,17 +7,17 @@ in the warehouse layout:
   buckets, so time filters skip row groups and the fact-to-song join needs
   no shuffle;
 * ``songs`` bucketed on ``song_id`` with the same bucket count;
-* ``users`` in slices of its key, so an upsert writes only the slices of the
-  users that changed;
-* ``artists`` plain (small; joins broadcast it);
+* ``users`` and ``artists`` in slices of their key, so an update writes only the
+  slices of the keys that changed (joins broadcast both while they are small);
 * ``time`` derived from the stored fact table.
 
 Every table write is a new version switched in atomically by the table
 store and recorded with the run id, so an interrupted run restarted with
 the same run id keeps the tables it finished and rewrites the rest whole.
 
-Later batches of the log add files to the stored tables and switch all of
-them at once (:func:`apply_log_increment`); the files written before stay as they are.
+Later batches of the log or the catalog add files to the stored tables and switch all of
+them at once (:func:`apply_log_increment`, :func:`apply_catalog_increment`); the files
+written before stay as they are.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ from cadence.plans.star import (
     build_users,
     store_star_table,
 )
-from cadence.schemas import LOG_SCHEMA, STAR_KEYS, STAR_REQUIRED, STAR_WIDTHS, USERS_COLUMNS
+from cadence.schemas import CATALOG_SCHEMA, LOG_SCHEMA, STAR_KEYS, STAR_REQUIRED, STAR_WIDTHS, USERS_COLUMNS
 from cadence.sources import tables
-from cadence.sources.store import TableStore, default_store
+from cadence.sources.store import PART, TableStore, default_store
 
 STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
 ALL_TABLES = ["staging_events", "staging_songs", *STAR_TABLES]
@@ -60,9 +60,12 @@ def run_initial_load(
     run_id: str | None = None,
     max_rejects: int = loads.MAX_LOG_REJECTS,
     after_step: Callable[[str], None] | None = None,
+    json_paths: list[str] | None = None,
 ) -> DataFrame:
     """Stage both feeds, then build and store the five star tables.
 
+    ``json_paths`` says where a log record has each staged column, if not under its own name.
+
     Tables already finished under ``run_id`` are kept, and a newer version
     that another run has put in place since stays current; the others are
     (re)written whole.  A failed staging load raises before any star table
@@ -74,7 +77,7 @@ def run_initial_load(
     if "staging_events" in done and "staging_songs" in done:
         events, catalog = store.adopt(done["staging_events"]), store.adopt(done["staging_songs"])
     else:
-        loads.load_staging(store, lines, files, max_rejects=max_rejects, run_id=run_id)
+        loads.load_staging(store, lines, files, max_rejects=max_rejects, run_id=run_id, json_paths=json_paths)
         events, catalog = store.read("staging_events"), store.read("staging_songs")
     if after_step:
         after_step("staging")
@@ -137,8 +140,7 @@ def apply_log_increment(
     old = store.snapshot(["staging_events", "staging_songs", "time"])
 
     facts = store.stage_append("songplays", build_songplays(new_rows, old["staging_songs"]), identity="songplay_id", run_id=run_id)
-    new_facts = store.spark.read.schema("start_time timestamp_ntz").parquet(facts["path"])
-    seconds = build_time(new_facts).join(old["time"].select("start_time"), "start_time", "left_anti")
+    seconds = new_seconds(facts, old["time"])
 
     seen = new_rows.where(F.col("userId").isNotNull()).select("userId").distinct()
     history = old["staging_events"].unionByName(new_rows).join(seen, "userId", "left_semi")
@@ -153,6 +155,43 @@ def apply_log_increment(
     return store.read("songplays")
 
 
+def new_seconds(facts: dict, time: DataFrame) -> DataFrame:
+    """Calendar rows of the facts just staged that ``time`` lacks."""
+    written = time.sparkSession.read.schema("start_time timestamp_ntz").parquet(facts["path"])
+    return build_time(written).join(time.select("start_time"), "start_time", "left_anti")
+
+
+def apply_catalog_increment(store: TableStore, new_files: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add later catalog files to a stored star schema, so that earlier plays of their songs become facts.
+
+    The result equals a full reload over all files, songplay ids aside:
+    existing facts keep theirs.  Artists with new records are re-derived from all of their
+    records.  Returns the stored facts with ``added``, true for those that came with these
+    files.  A malformed file, or a new fact without a user, fails the job and leaves the star as it was.
+    Files given again under the same ``run_id`` add nothing.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    done = store.finished(run_id).get("songplays")
+    if done is None:
+        staged = loads.stage_feed(store, "staging_songs", loads.parse_song_files(new_files), keep_text=None)
+        loads.check_catalog_policy(staged)
+        songs = loads.accepted_record(store, staged, CATALOG_SCHEMA, run_id)
+        records = store.spark.read.schema(CATALOG_SCHEMA).parquet(songs["path"])
+        old = store.snapshot(["staging_events", "staging_songs", "time"])
+        done = store.stage_append("songplays", build_songplays(old["staging_events"], records), identity="songplay_id", run_id=run_id)
+        seen = records.where("artist_id IS NOT NULL").select("artist_id").distinct()
+        known = old["staging_songs"].unionByName(records).join(seen, "artist_id", "left_semi")
+        store.switch(
+            store.extended(songs),
+            store.stage_append("songs", build_songs(records), run_id=run_id),
+            store.stage_merge("artists", build_artists(known), seen, run_id),
+            store.stage_append("time", new_seconds(done, old["time"]), run_id=run_id),
+            done,
+        )
+    facts = store.version(store.current("songplays"), with_part=True)
+    return facts.withColumn("added", F.col(PART) == done["version"]).drop(PART)
+
+
 def latest_profiles(updates: DataFrame) -> DataFrame:
     """One profile for each user with messages: that of the greatest ``updated_at``, then ``update_id``.
 
@@ -382,6 +421,18 @@ def star_join_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_join_coverage(store)
 
 
+CATALOG_CUTOFF = "song_data/C/"
+
+
+def incremental_catalog_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial load with the catalog files named before the cutoff, then the rest as a batch."""
+    store = new_store(spark, "catalog-increment")
+    files = tables.song_files(spark, data_dir)
+    early = F.coalesce(F.col("file_name") < CATALOG_CUTOFF, F.lit(False))
+    run_initial_load(store, tables.log_lines(spark, data_dir), files.where(early))
+    return apply_catalog_increment(store, files.where(~early))
+
+
 def upsert_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all profile changes to the user dimension built from the typed log."""
     store = default_store(spark)

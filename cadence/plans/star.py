@@ -115,13 +115,13 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 # ``songplays`` and ``songs`` share their buckets, so the join of the two reads
-# matching buckets without a shuffle.  ``users`` is kept in slices of its key, of which
-# an upsert writes only those with changed users.  The small dimensions are broadcast by joins.
+# matching buckets without a shuffle.  ``users`` and ``artists`` are kept in slices of
+# their key, of which an update writes only those with changed keys.  Joins broadcast small dimensions.
 STAR_LAYOUT: dict[str, dict] = {
     "songplays": {"bucket_by": "song_id", "sort_by": "start_time", "identity": "songplay_id"},
     "users": {"slice_by": "user_id"},
     "songs": {"bucket_by": "song_id"},
-    "artists": {},
+    "artists": {"slice_by": "artist_id"},
     "time": {},
 }
 

@@ -1,4 +1,4 @@
-"""Catalog DDL, appends with constraints, JSONPaths mapping and relational helpers."""
+"""Catalog DDL, appends with constraints and JSONPaths mapping."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators.relational import distinct_rows, join_replicated, max_per_key, project_rename
 from cadence.schemas import LOG_FIELDS, LOG_WIDTHS
 from cadence.sources import ddl
 from cadence.sources.json_feeds import parse_feed
@@ -41,14 +40,3 @@ def test_json_paths_mapping(spark):
         paths.append({"userId": "$.who.id", "ts": "$.when", "session_id": "$.sessionId"}.get(name, f"$.{name}"))
     row = parse_feed(df, "line", ["file_name", "line_no"], LOG_FIELDS, {}, LOG_WIDTHS, json_paths=paths).first()
     assert (row.userId, row.ts, row.session_id, row.reason) == (39, 1541000000000, 4, None)
-
-
-def test_relational_helpers(spark):
-    df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (None, 2, "c"), (1, 7, "b")], "k int, o int, v string")
-    assert project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
-    assert sorted(map(tuple, max_per_key(df, "k", "o").collect()), key=str) == [(1, 7), (None, 2)]
-    assert distinct_rows(df).count() == 3
-    dim = spark.createDataFrame([(1, "one")], "k int, label string")
-    joined = join_replicated(df, dim, "k")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 3

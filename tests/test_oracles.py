@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import activity, baskets, cleaned, graphs, loads, pipeline, quality, rankings, sequences, star
+from cadence.plans import activity, baskets, cleaned, graphs, loads, pipeline, quality, rankings, sequences, star, warehouse
 from cadence.streaming import jobs as streams
 from cadence.streaming import log_load
 from tests.compare import assert_same_rows
@@ -41,6 +41,13 @@ CASES = [
     ("session_length_by_level", activity.session_length_by_level_job, activity.SESSION_LENGTH_BY_LEVEL_SQL),
     ("one_fact_per_play", cleaned.one_fact_per_play_job, cleaned.ONE_FACT_PER_PLAY_SQL),
     ("user_profile_history", cleaned.user_profile_history_job, cleaned.USER_PROFILE_HISTORY_SQL),
+    (
+        "songplays_with_profile_history",
+        cleaned.songplays_with_profile_history_job,
+        cleaned.SONGPLAYS_WITH_PROFILE_HISTORY_SQL,
+    ),
+    ("recreate_tables", warehouse.recreate_tables_job, warehouse.RECREATE_TABLES_SQL),
+    ("account_for_log_lines", warehouse.account_for_log_lines_job, warehouse.ACCOUNT_FOR_LOG_LINES_SQL),
     ("churned_users", activity.churned_users_job, activity.CHURNED_USERS_SQL),
     ("paid_conversion_by_cohort", activity.paid_conversion_by_cohort_job, activity.PAID_CONVERSION_BY_COHORT_SQL),
     ("weekly_retention_cohorts", activity.weekly_retention_cohorts_job, activity.WEEKLY_RETENTION_COHORTS_SQL),
@@ -106,6 +113,10 @@ def test_star_layout_counts(spark, sf001):
     assert_same_rows(pipeline.write_star_layout_job(spark, sf001), pipeline.WRITE_STAR_LAYOUT_SQL, sf001)
 
 
+def test_join_safe_dimensions(spark, sf001):
+    assert_same_rows(warehouse.join_safe_dimensions_job(spark, sf001), warehouse.JOIN_SAFE_DIMENSIONS_SQL, sf001)
+
+
 def test_star_layout_fails_on_fact_without_user(spark, odd):
     with pytest.raises(Exception, match="must not be NULL"):
         pipeline.write_star_layout_job(spark, odd).collect()

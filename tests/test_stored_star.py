@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import pipeline
+from cadence.plans.loads import LoadFailed
 from cadence.plans.star import build_songplays
 from cadence.schemas import STAR_REQUIRED, STAR_WIDTHS
 from cadence.sources import tables
@@ -53,6 +53,25 @@ def test_a_repeated_batch_adds_nothing_and_old_files_stay(spark, tmp_path, sf001
     assert pipeline.apply_log_increment(store, lines.where(~early), run_id="batch").count() == count
 
 
+def test_later_catalog_files_equal_a_full_reload(spark, tmp_path, sf001):
+    store, full = TableStore(spark, str(tmp_path / "s")), TableStore(spark, str(tmp_path / "full"))
+    lines, songs = tables.log_lines(spark, sf001), tables.song_files(spark, sf001)
+    early = F.xxhash64("file_name") % 2 == 0
+    pipeline.run_initial_load(store, lines, songs.where(early))
+    before, old = rows(store.read("songplays")), files(store.read("songs"))
+    bad = spark.createDataFrame([("song_data/x.json", "{")], songs.schema)
+    with pytest.raises(LoadFailed):
+        pipeline.apply_catalog_increment(store, songs.where(~early).unionByName(bad))
+    assert rows(store.read("songplays")) == before
+    facts = pipeline.apply_catalog_increment(store, songs.where(~early), run_id="later")
+    assert rows(facts.where("NOT added").drop("added")) == before and not facts.where("added").isEmpty()
+    assert facts.select("songplay_id").distinct().count() == facts.count() and old < files(store.read("songs"))
+    pipeline.run_initial_load(full, lines, songs)
+    for name in pipeline.ALL_TABLES:
+        assert rows(store.read(name).drop("songplay_id")) == rows(full.read(name).drop("songplay_id")), name
+    assert rows(pipeline.apply_catalog_increment(store, songs.where(~early), run_id="later")) == rows(facts)
+
+
 PROFILE = "user_id int, first_name string, last_name string, gender string, level string"
 
 
@@ -177,5 +196,11 @@ def test_a_small_dimension_of_several_folders_is_broadcast(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"), buckets=4)
     store.write("users", spark.range(50).select(F.col("id").cast("int").alias("user_id")), slice_by="user_id")
     facts = spark.range(100_000).select((F.col("id") % 60).cast("int").alias("user_id"))
-    plan = facts.join(store.read("users"), "user_id")._jdf.queryExecution().executedPlan().toString()
-    assert re.search("BroadcastHashJoin", plan)
+    plan = lambda: facts.join(store.read("users"), "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan()
+    # One that has outgrown the session's limit is not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        assert "BroadcastHashJoin" not in plan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
