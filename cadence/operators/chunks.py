@@ -7,9 +7,9 @@ a chunk boundary (the previous row, a running total, the latest anchor) are
 carried in from a small per-chunk summary ordered by chunk.  Ordinary keys
 form a single chunk, so for them the plan is the plain window.
 
-Hot keys are found with one partial aggregate.  There can be at most
-``rows / rows_per_chunk`` of them, which bounds the broadcast of their
-chunk widths.
+Hot keys are found with one partial aggregate, run when the plan is built.  There
+can be at most ``rows / rows_per_chunk`` of them, which bounds what the driver gets and the broadcast of their
+chunk widths.  Without any, the plan is a plain window over the key.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ ROWS_PER_CHUNK = 5_000_000
 
 
 def with_chunks(df: DataFrame, key: str, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, an order-range number for hot keys.
+    """Add ``_chunk``: 0 for ordinary keys, an order-range number for hot keys; ``df`` as it is if no key is hot.
 
     Equal ordering values always share a chunk, and chunk numbers grow with
     the ordering value.
@@ -38,8 +38,11 @@ def with_chunks(df: DataFrame, key: str, order: str, rows_per_chunk: int = ROWS_
             ((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).alias("_width"),
         )
     )
+    found = stats.collect()
+    if not found:
+        return df
     # At most one row for each rows_per_chunk input rows, so it stays small enough to broadcast.
-    hot = F.broadcast(stats)
+    hot = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
     joined = df.join(hot, key, "left")
     chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")
@@ -67,6 +70,9 @@ def neighbor_values(
     forward = [F.col(c).asc() for c in order]
     backward = [F.col(c).desc() for c in order]
     scan, tail_first = (forward, backward) if direction == "previous" else (backward, forward)
+    if "_chunk" not in chunked.columns:
+        beside = Window.partitionBy(key).orderBy(*scan)
+        return df.select("*", *[F.lag(v).over(beside).alias(f"{tag}{v}") for v in values])
     part = Window.partitionBy(key, "_chunk")
     inner = chunked.select(
         "*",
@@ -94,8 +100,11 @@ def neighbor_values(
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, name: str) -> DataFrame:
     """Add ``name``: the running sum of the 0/1 ``flag`` per key in order.
 
-    ``df`` must already carry ``_chunk`` (see :func:`with_chunks`).
+    ``df`` carries ``_chunk`` if it has hot keys (see :func:`with_chunks`).
     """
+    if "_chunk" not in df.columns:
+        so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(flag).over(so_far).cast("int"))
     w = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = df.withColumn("_run", F.sum(flag).over(w))
     totals = df.groupBy(key, "_chunk").agg(F.sum(flag).alias("_tot"))
@@ -122,6 +131,9 @@ def latest_before(
 ) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` at a strictly smaller position of the key."""
     chunked = with_chunks(df, key, position, rows_per_chunk)
+    if "_chunk" not in chunked.columns:
+        before = Window.partitionBy(key).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.last(value, ignorenulls=True).over(before))
     w = Window.partitionBy(key, "_chunk").orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     inner = chunked.withColumn("_in", F.last(value, ignorenulls=True).over(w))
     tails = chunked.where(F.col(value).isNotNull()).groupBy(key, "_chunk").agg(
