@@ -9,13 +9,14 @@ library, whose normalizer, splitting rules and merges are applied as they are.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,19 +103,38 @@ class Encoder:
     def __init__(self, merger: Merger, lexicon: Lexicon, remember: int = REMEMBERED_WORDS):
         self.merger, self.lexicon, self.remember = merger, lexicon, remember
         self.known: dict[bytes, bytes] = {}
+        self.decoded: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(t or b"").split() for t in texts]
+        self.learn(split)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def round_trip(self, texts: list[bytes | None]) -> Iterator[tuple[bytes, bytes]]:
+        """Ids of each text and the text that they decode to.
+
+        Words decode on their own, so each is decoded once and remembered.
+        """
+        split = [(t or b"").split() for t in texts]
+        self.learn(split)
+        for word in set().union(*split).difference(self.decoded):
+            self.decoded[word] = self.merger.decode(np.frombuffer(self.known[word], "<u4"))
+        for words in split:
+            # A word without any token leaves no blank behind.
+            yield b"".join(map(self.known.__getitem__, words)), b" ".join(filter(None, map(self.decoded.__getitem__, words)))
+
+    def learn(self, split: list[list[bytes]]) -> None:
+        """Encode the words that aren't remembered yet."""
         if len(self.known) > self.remember:
             self.known.clear()
+            self.decoded.clear()
         new = list(set().union(*split).difference(self.known))
         ranks = self.lexicon.ranks(new).tolist()
         self.known.update((w, self.lexicon.ids(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
         unseen = [w for w, r in zip(new, ranks) if r < 0]
         for word, ids in zip(unseen, self.merger.encode_all([w.decode() for w in unseen])):
             self.known[word] = np.array(ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -161,39 +181,44 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
     return names
 
 
-def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = True, ordered: bool = False) -> DataFrame:
-    """Encode the column ``text`` of every row.
-
-    Returns the rows' ``doc_id``, ``token_ids`` (binary: little-endian unsigned
-    32-bit integers, no special tokens added) and, if asked for, ``decoded``, the
-    text that those ids decode to.  If ``ordered``, ``position`` tells the rows'
-    order in ``docs`` (see ``with_position``).  A null or empty text has no tokens.
-    Ids may be null or repeated; other columns are left out.
-    """
+def _encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int, outputs: Callable, schema: str) -> DataFrame:
+    """Apply ``outputs``, from an encoder and texts to named columns, to every row; its other columns are kept."""
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     names = _ship(spark, vocabulary, frequent_words(docs, lexicon_words))
+    kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(names[0]), encoding="utf-8") as file:
             merger = Merger(file.read())
         encoder = Encoder(merger, Lexicon(SparkFiles.get(names[1])))
         for part, texts in text_batches(batches):
-            ids = encoder.encode(texts)
-            columns = {"doc_id": part.column("doc_id"), "token_ids": pa.array(ids, pa.binary())}
-            if decoded:
-                back = [merger.decode(np.frombuffer(x, "<u4")) for x in ids]
-                columns["decoded"] = pa.array(back, pa.binary()).cast(pa.string())
-            if ordered:
-                columns["position"] = part.column("position")
-            yield pa.RecordBatch.from_pydict(columns)
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_id}, token_ids binary" + ", decoded string" * decoded + ", position long" * ordered
+            yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | outputs(encoder, texts))
+
+    return docs.mapInArrow(run, ", ".join([f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept] + [schema]))
+
+
+def encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int = LEXICON_WORDS, decoded: bool = True, ordered: bool = False) -> DataFrame:
+    """Encode the column ``text`` of every row.
+
+    Returns the rows' ``doc_id``, ``token_ids`` (binary: little-endian unsigned
+    32-bit integers, no special tokens added) and, if asked for, ``decoded``, the
+    text that those ids decode to.  If ``ordered``, ``position`` tells the rows'
+    order in ``docs`` (see ``with_position``).  A null or empty text has no tokens.
+    Ids may be null or repeated; other columns are left out.
+    """
+
+    def outputs(encoder: Encoder, texts: list[bytes | None]) -> dict[str, pa.Array]:
+        if not decoded:
+            return {"token_ids": pa.array(encoder.encode(texts), pa.binary())}
+        ids, back = zip(*encoder.round_trip(texts))
+        return {"token_ids": pa.array(ids, pa.binary()), "decoded": pa.array(back, pa.binary()).cast(pa.string())}
+
     rows = docs.select("doc_id", "text")
-    return (with_position(rows) if ordered else rows).mapInArrow(run, schema)
+    rows = with_position(rows) if ordered else rows
+    return _encode(rows, vocabulary_file, lexicon_words, outputs, "token_ids binary" + ", decoded string" * decoded)
 
 
 def own_vocabulary() -> str:
@@ -213,11 +238,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    """``encode`` with the vocabulary in TOKENIZER_DIR, reduced to counts and SHA-256 digests."""
-    encoded = encode(docs, own_vocabulary())
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    """``encode`` with the vocabulary in TOKENIZER_DIR, reduced to counts and SHA-256 digests where the texts are read."""
+
+    def outputs(encoder: Encoder, texts: list[bytes | None]) -> dict[str, pa.Array]:
+        digest = lambda content: hashlib.sha256(content).hexdigest()
+        found = [(len(ids) // 4, digest(ids), digest(back)) for ids, back in encoder.round_trip(texts)]
+        return dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), map(pa.array, zip(*found))))
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _encode(docs.select("doc_id", "text"), own_vocabulary(), LEXICON_WORDS, outputs, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cadence.llm.bpe import VOCABULARY, Encoder, Merger, encode
+from cadence.llm.bpe import VOCABULARY, Encoder, Merger, document_tokens, encode
 from cadence.llm.lexicon import Lexicon, write_lexicon
 
 ODD = [
@@ -74,3 +75,14 @@ def test_lexicon_holds_exactly_its_words(tmp_path_factory, words, others):
         assert (rank >= 0) == (word in entries)
         if rank >= 0:
             assert lexicon.ids(rank).tolist() == list(word)
+
+
+def test_registered_columns(spark, tmp_path, library):
+    texts = ["Grüße, World! WORLD", None, "", "  a\tb\n", "one two " * 5000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_tokens(spark, str(tmp_path))
+    assert dict(got.dtypes) == {"doc_id": "bigint", "n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    for r in got.collect():
+        ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
+        assert r.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
