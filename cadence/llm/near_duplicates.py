@@ -2,9 +2,9 @@
 
 Two texts link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  Each set is put in one order for the whole corpus, rare n-grams
-first.  Linked texts must then share an n-gram within a short prefix of that
-order, so only prefixes are joined.  The size of the sets and the positions
-of the shared n-gram rule out most pairs; what is left is verified once.
+first.  Linked texts must then share some n-grams within a short prefix of that
+order, so only prefixes are joined.  The size of the sets, the positions
+of the shared n-grams and their number rule out most pairs; what is left is verified once.
 
 Groups of copies never turn into all of their pairs.  Texts with equal words
 are one text here.  Of the others, each is first verified against one hub: of
@@ -30,6 +30,9 @@ from cadence.sources.tables import read_table
 
 # Counters that order n-grams by frequency: a fixed size, whatever the corpus holds.
 COUNTERS = 1 << 18
+# N-grams that the prefixes of linked texts have in common.  Each one more makes the prefixes
+# longer by one, but texts that share a rare n-gram by chance seldom share several.
+COMMON = 3
 # Parts of the hash space whose n-gram counts stand for a whole set in the suffix filter.
 RANGES = 8
 SLOTS = 1 << 24
@@ -76,7 +79,8 @@ def prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """(``doc_id``, ``words_key``, ``n``, ``ranges``, ``prefix``) of every text.
 
     ``words_key`` is a 128-bit hash of the lower-case words, null without words.
-    ``ranges`` counts the n-grams of each hash range.  ``prefix`` holds the first n - ceil(n * percent / 100) + 1 n-grams.
+    ``ranges`` counts the n-grams of each hash range.  ``prefix`` holds the first n - ceil(n * percent / 100) + ``COMMON``
+    n-grams, or all: only so many can lie before the last ``COMMON`` that a text shares with one it links to.
     """
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(gram_counts(docs, length))
@@ -91,7 +95,7 @@ def prefixes(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 keys.append(xxhash.xxh3_128_digest(b" ".join(words)) if words else None)
                 sizes.append(len(grams))
                 ranges.append(np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=RANGES).tolist())
-                keep = len(grams) - -(-len(grams) * percent // 100) + 1 if len(grams) else 0
+                keep = min(len(grams), len(grams) - -(-len(grams) * percent // 100) + COMMON)
                 # Grams come sorted, so a stable sort orders ties alike in every text.
                 order = np.argsort(frequency[counter_of(grams)], kind="stable")[:keep]
                 found.append(grams[order].view(np.int64))
@@ -151,11 +155,17 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """Length and positional filter for two postings of one n-gram.
 
     At the first n-gram that two sets share, all they have in common lies
-    from there on, so the shorter rest must hold the smallest overlap.
+    from there on, so the shorter rest must hold the smallest overlap; at the
+    next ones it may lack those before.
     """
     na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(na - F.col(f"{a}.at"), nb - F.col(f"{b}.at"))
-    return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (rest >= _least_overlap(na, nb, percent))
+    return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (rest + COMMON > _least_overlap(na, nb, percent))
+
+
+def _least_common(a: Column, b: Column, percent: int) -> Column:
+    """N-grams that two sets of these sizes must share within their prefixes to reach the similarity."""
+    return F.least(F.lit(COMMON), F.ceil(F.least(a, b) * percent / F.lit(100.0) - 1e-9))
 
 
 def _suffixes_may_match(a: str, b: str, percent: int) -> Column:
@@ -206,8 +216,9 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
         shared.select("gram", F.struct("id", "n", "at").alias("p"))
         .join(hubs, "gram")
         .where((F.col("p.id") != F.col("hub.id")) & _may_link("p", "hub", percent))
-        .groupBy("p.id", F.col("hub.id").alias("hub"))
+        .groupBy("p.id", F.col("hub.id").alias("hub"), _least_common(F.col("p.n"), F.col("hub.n"), percent).alias("least"))
         .agg(F.count(F.lit(1)).alias("grams"))
+        .where("grams >= least")
         .groupBy("id")
         .agg(F.max(F.struct("grams", "hub")).alias("best"))
     )
@@ -231,8 +242,10 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
             & _may_link("l", "r", percent)
             & _suffixes_may_match("l", "r", percent),
         )
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        .distinct()
+        .groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"), _least_common(F.col("l.n"), F.col("r.n"), percent).alias("least"))
+        .agg(F.count(F.lit(1)).alias("grams"))
+        .where("grams >= least")
+        .select("a", "b")
         .join(tried, ["a", "b"], "left_anti")
         .checkpoint()
     )
