@@ -63,7 +63,6 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = near_duplicate_groups(docs, 3, 90).collect()
     groups = sorted(((r.doc_id, r.component_id) for r in got), key=str)
-    assert groups == sorted([(3, 3), (3, 3), (None, 3), (None, None), (1, 1), (2, 2), (9, 9)], key=str) or groups == sorted(
-        [(3, 3), (3, 3), (None, 3), (None, None), (1, 1), (2, 1), (9, 9)], key=str
-    )
+    # The two long texts share three of four n-grams.
+    assert groups == sorted([(3, 3), (3, 3), (None, 3), (None, None), (1, 1), (2, 2), (9, 9)], key=str)
     assert near_duplicate_groups(docs.where("false"), 3, 90).count() == 0
