@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from cadence.llm.passages import repeated_passages
+from cadence.llm.passages import document_passages, repeated_passages
+from cadence.sources.tables import read_table
 
 
 def brute_force(rows: list[tuple], length: int) -> dict:
@@ -48,6 +49,22 @@ def test_equals_brute_force(spark, length):
 def test_equal_rows_and_null_ids(spark):
     text = " ".join(str(i) for i in range(80))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
-    got = sorted((r.doc_id, r.n_removed) for r in repeated_passages(docs).collect())
-    assert got == [(1, 0), (2, 80)]
+    got = {(r.doc_id, r.n_words, r.n_removed) for r in repeated_passages(docs).collect()}
+    assert got == {(1, 80, 0), (2, 80, 80), (None, 80, 0)}
     assert repeated_passages(docs.where("false")).count() == 0
+
+
+def test_equal_rows_that_lose_a_passage_are_one_document(spark):
+    passage = " ".join(str(i) for i in range(60))
+    rows = [(1, passage + " a", 1), (2, "b " + passage, 2), (2, "b " + passage, 2), (2, "b " + passage, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in repeated_passages(docs).collect())
+    assert got == [(1, 61, 0, None), (2, 61, 60, "b")]
+
+
+def test_query_returns_digests_of_the_words_left(spark, sf001):
+    rows = [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()]
+    out = document_passages(spark, sf001)
+    assert out.dtypes == [("doc_id", "bigint"), ("n_words", "bigint"), ("n_removed", "bigint"), ("kept_sha256", "string")]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in out.collect()}
+    assert got == brute_force(rows, 50)
