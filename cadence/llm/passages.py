@@ -11,6 +11,7 @@ wherever the passage occurs, so no repeat is missed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.words import MIX, WordHashes, scramble, text_batches
-from cadence.session import checkpoint_root, ship_package
+from cadence.session import checkpoint_root, scratch_path, ship_package
 from cadence.sources.tables import read_table
 
 SECOND = np.uint64(0xA0761D6478BD642F)
+# Passages that make up more than one in this many of all rows are joined by broadcast: there can't be more of them.
+FREQUENT = 1000
 
 
 def half(length: int) -> int:
@@ -172,15 +175,38 @@ def _without(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """The rows as written files, bucketed by document: joins on ``doc_id`` then leave the texts where they lie."""
+    spark = texts.sparkSession
+    name = f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts.write.bucketBy(buckets, "doc_id").option("path", scratch_path(spark, "texts")).saveAsTable(name)
+    table = spark.table(name)
+    # The table only carried the bucketing to the reader; its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def _shared(rows: DataFrame, *key: str) -> DataFrame:
-    """Keys that several documents hold, with the first of these (``lo``)."""
-    return rows.groupBy(*key).agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").drop("hi")
+    """Keys that several documents hold, with the first of these (``lo``) and the number of rows."""
+    groups = rows.groupBy(*key).agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+    return groups.where("lo < hi").drop("hi")
+
+
+def _held_before(windows: DataFrame) -> DataFrame:
+    """(``doc_id``, ``start``) of passages that an earlier document holds too."""
+    key = ["h1", "h2"]
+    shared = _shared(windows, *key).checkpoint()
+    frequent = F.col("n") > windows.count() / FREQUENT
+    few = F.broadcast(shared.where(frequent).drop("n"))
+    rest = windows.join(few, key, "left_anti").join(shared.where(~frequent).drop("n"), key)
+    return windows.join(few, key).unionByName(rest).where("lo < doc_id").select("doc_id", "start")
 
 
 def _repeated_seeds(lists: DataFrame) -> DataFrame:
     """(``doc_id``, ``repeated``): the seeds of each document that another one has too, if there are any."""
     seeds = lists.select("doc_id", F.explode("seeds").alias("seed"))
-    return seeds.join(_shared(seeds, "seed").drop("lo"), "seed").groupBy("doc_id").agg(F.collect_list("seed").alias("repeated"))
+    return seeds.join(_shared(seeds, "seed").select("seed"), "seed").groupBy("doc_id").agg(F.collect_list("seed").alias("repeated"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -212,16 +238,11 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = digests.where(F.col("n_words") >= length).where("NOT copy AND doc_id IS NOT NULL").select("doc_id")
     found = _repeated_seeds(scanned.where(F.size("seeds") > 0).select("doc_id", "seeds").join(firsts, "doc_id"))
     # The only shuffle of texts: what follows joins them where they lie.
-    texts = docs.join(found, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    texts = _bucketed(docs.join(found, "doc_id").dropDuplicates(["doc_id"]))
     found = _repeated_seeds(_longer_seeds(texts, short, middle, length).checkpoint())
     texts = texts.drop("repeated")
     windows = _passages(texts.join(found, "doc_id"), middle, length).checkpoint()
-    starts = (
-        windows.join(_shared(windows, "h1", "h2"), ["h1", "h2"])
-        .where("lo < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("starts"))
-    )
+    starts = _held_before(windows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     cut = _without(texts.join(starts, "doc_id"), length)
 
     gone = F.col("copy") & (F.col("n_words") >= length)
