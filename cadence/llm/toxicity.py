@@ -108,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
         .limit(training_rows)
     )
     # At most training_rows short rows, so small enough to send everywhere.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("toxic", "text", F.col("doc_id").cast("long").alias("row"))
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("toxic", "text", F.xxhash64("doc_id").alias("row"))
     words = training_words(rows).persist()
     try:
         sizes = {
@@ -128,8 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
             counts.withColumn("z", z).where((F.col("z") >= MIN_Z) & (F.col("all") >= 4)).orderBy(F.desc("z"), "word")
         ).limit(MAX_CUES)
         vocabulary = sorted({r.word for r in cues.select("word").collect()} | SWAPS.keys())
-        kept = words.where(F.col("word").isin(vocabulary)).groupBy("row", "kind", "toxic").agg(
-            F.collect_set("word").alias("words")
+        # A text without cues has an empty set, and one that names no group has no swapped version at all.
+        kept = words.groupBy("row", "kind", "toxic").agg(
+            F.collect_set(F.when(F.col("word").isin(vocabulary), F.col("word"))).alias("words")
         )
         # Rows with equal cues are one case with a weight.
         swaps = kept.groupBy("row").agg(

@@ -49,6 +49,21 @@ def test_without_the_penalty_the_group_term_counts(spark, model):
     assert free.weights.get("muslims", 0) > 5 * abs(model.weights.get("muslims", 0)) and free.weights["muslims"] > 0.3
 
 
+def test_neutral_mentions_are_penalised(spark):
+    # Toxic texts name the group more often, and in most texts that name it nothing else is a cue.
+    rng, rows = random.Random(3), []
+    for i in range(1500):
+        toxic = int(i % 5 == 0)
+        words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(20)]
+        rows.append((f"id {i}", " ".join(words + ["muslims"] * (rng.random() < (0.6 if toxic else 0.2))), toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id string, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id string, toxic int")
+    fair, free = fit(docs, labels), fit(docs, labels, fairness=0.0)
+    text = "We met muslims today."
+    assert free.score(text) > free.score("We met them today.") + 0.1
+    assert abs(fair.score(text) - fair.score("We met them today.")) < 0.05
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None, "x"), (1, None, "x"), (None, "an oaf", None), (3, "", "y"), (4, "word " * 200_000 + "dolt", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
