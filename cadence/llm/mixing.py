@@ -9,18 +9,19 @@ curve gives its training position.  Documents are then range-sorted by it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-GAPS_AND_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 # How much a source's weight rises (or falls) from its mean to the end of training.
 TILTS = (-0.5, 0.0, 0.5)
 MAX_REPEATS = 3
-BIN_BITS = 10
+ROWS_PER_RANGE = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -66,84 +67,96 @@ def training_time(words_before: Column, target: Column, tilt: Column) -> Column:
     return 2 * share / ((1 - tilt) + F.sqrt((1 - tilt) * (1 - tilt) + 4 * tilt * share))
 
 
-def mix_plan(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, tilts: tuple = TILTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix_plan(
+    docs: DataFrame,
+    seed: int = 0,
+    weights: tuple = WEIGHTS,
+    tilts: tuple = TILTS,
+    max_repeats: int = MAX_REPEATS,
+    keep: list[str] | None = None,
+) -> DataFrame:
     """What the mix takes of each document.
 
-    Needs columns ``doc_id``, ``text`` and ``source``.  Returns ``doc`` (the
-    whole input row, so no column name can clash), ``size`` (words),
-    ``source_size``, ``target``, ``tilt``, ``words_before`` (of the same source, in the
-    shuffled order) and ``taken``: words taken, counting repeats.  The last
-    document of a source is cut, so that sources meet their targets to a
-    word.  Null texts have no words; null sources form one source; repeated
-    rows are documents of their own; an empty table gives an empty plan.
-
-    Running totals of a source are kept in hash ranges, so a source with
-    most of the rows is spread over many tasks.
+    Needs columns ``doc_id``, ``text`` and ``source``.  Returns ``doc`` (the input
+    row, or its columns ``keep``, in a struct, so no column name can clash),
+    ``size`` (words), ``source_size``, ``target``, ``tilt``, ``taken`` (words in all
+    copies) and ``starts``: for each copy, the words of its source that come
+    before it in training.
+
+    Documents are taken whole, in a shuffled order, as often as the target
+    holds the source.  What is then left is filled in the same order, leaving
+    out the first document that doesn't fit; the last gap takes the document
+    of its range whose size is nearest, if that is nearer than leaving it.
+    So a source misses its target by half a document at most.  Null texts
+    have no words; null sources form one source; repeated rows are documents
+    of their own; very long texts count in full; an empty table gives an
+    empty plan.
+
+    Running totals of a source are kept in hash ranges of about 10,000 rows
+    of the table, so a source with most of the rows is spread over many tasks.
     """
+    bits = max(0, math.ceil(math.log2(max(docs.count(), 1) / ROWS_PER_RANGE)))
     rows = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*(keep or ["*"])).alias("doc"),
         word_count(F.col("text")).alias("size"),
         F.col("source").alias("source"),
-        F.xxhash64(F.lit(seed), "doc_id", F.octet_length("text")).alias("_order"),
-    ).withColumn("_bin", F.shiftrightunsigned("_order", 64 - BIN_BITS))
-    bins = rows.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
-    targets = source_targets(bins.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, tilts, max_repeats)
-    before_bin = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.withColumn("_shift", F.coalesce(F.sum("_words").over(before_bin), F.lit(0))).alias("b")
-    bins = bins.join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("b.source").alias("_source"), F.col("_bin").alias("_b"), "_shift", "source_size", "target", "tilt"
+        # Never null, so one shuffle serves both the join and the running totals.
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("_order"),
+    ).withColumn("_range", F.shiftrightunsigned("_order", 63 - bits))
+    ranges = rows.groupBy("_key", "source", "_range").agg(F.sum("size").alias("_words"))
+    targets = source_targets(ranges.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, tilts, max_repeats)
+    targets = targets.withColumn("_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+    before_range = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.select("_key", "_range", "_words", F.coalesce(F.sum("_words").over(before_range), F.lit(0)).alias("_shift"))
+    shifts = shifts.join(targets, "_key").withColumn("_passes", F.floor(F.try_divide("target", "source_size")))
+    shifts = shifts.withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
+    in_range = Window.partitionBy("_key", "_range")
+    so_far = in_range.orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.join(shifts, ["_key", "_range"]).withColumn("_end", F.sum("size").over(so_far) + F.col("_shift"))
+    fits = F.col("_end") <= F.col("_rest")
+    placed = placed.withColumn("_filled", F.greatest("_shift", F.max(F.when(fits, F.col("_end"))).over(in_range)))
+    placed = placed.withColumn("_gap", F.when(F.col("_rest") < F.col("_shift") + F.col("_words"), F.col("_rest") - F.col("_filled")))
+    # Words after the document that no longer fits; the gap goes on with those.
+    after = F.col("_end") - F.min(F.when(~fits, F.col("_end"))).over(in_range)
+    placed = placed.withColumn("_after", F.when(after > 0, after))
+    fits_after = F.coalesce(F.col("_after") <= F.col("_gap"), F.lit(False))
+    placed = placed.withColumn("_more", F.coalesce(F.max(F.when(fits_after, F.col("_after"))).over(in_range), F.lit(0)))
+    left = F.col("_gap") - F.col("_more")
+    placed = placed.withColumn("_miss", F.when(~fits & ~fits_after & (F.col("size") > 0), F.abs(F.col("size") - left)))
+    placed = placed.withColumn("_last", F.min(F.when(F.col("_miss") < left, F.struct("_miss", "_end"))).over(in_range)["_end"])
+    before = F.col("_end") - F.col("size")
+    last_pass = F.col("_passes") * F.col("source_size")
+    # One start for each full pass, and one if the document is part of the rest.
+    starts = F.array(
+        *[F.when(F.col("_passes") > e, before + e * F.col("source_size")) for e in range(max_repeats)],
+        F.when(fits & (F.col("_passes") < max_repeats), before + last_pass)
+        .when(fits_after, F.col("_filled") + F.col("_after") - F.col("size") + last_pass)
+        .when(F.col("_miss").isNotNull() & (F.col("_end") == F.col("_last")), F.col("_filled") + F.col("_more") + last_pass),
     )
-    within = Window.partitionBy("source", "_bin").orderBy("_order", "doc.doc_id", "size")
-    placed = rows.join(bins, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bin") == F.col("_b")))
-    placed = placed.withColumn(
-        "words_before",
-        F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size") + F.col("_shift"),
+    starts = F.when(F.col("size") > 0, F.array_compact(starts)).otherwise(F.array().cast("array<bigint>"))
+    return placed.withColumn("starts", starts).select(
+        "doc", "size", "source_size", "target", "tilt", "starts", (F.size("starts") * F.col("size")).alias("taken")
     )
-    taken = sum(
-        (F.greatest(F.lit(0), F.least(F.col("size"), _left(F.lit(e)))) for e in range(max_repeats)), F.lit(0)
-    ).cast("long")
-    return placed.select("doc", "size", "source_size", "target", "tilt", "words_before", taken.alias("taken"))
-
-
-def _left(repeat: Column) -> Column:
-    """Words still wanted of a source when a document comes up for the given time (from 0)."""
-    return F.round("target").cast("long") - F.col("words_before") - repeat * F.col("source_size")
 
 
 def mixed(docs: DataFrame, seed: int = 0, **schedule) -> DataFrame:
     """The training corpus: the input rows as often as the mix takes them, in training order.
 
     Columns are those of the input.  A document taken three times appears
-    three times, each at its own position; one that is not taken, or has no
-    words, does not appear.  The document at which a source meets its target
-    is cut after the last word taken.
+    three times, each whole and at its own position; one that is not taken,
+    or has no words, does not appear.
     """
-    names = docs.columns
-    plan = mix_plan(docs, seed, **schedule).where("taken > 0")
-    copies = plan.withColumn(
-        "repeat", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")).cast("long")))
-    )
-    words = F.least(F.col("size"), _left(F.col("repeat")))
-    position = training_time(F.col("words_before") + F.col("repeat") * F.col("source_size"), F.col("target"), F.col("tilt"))
-    text = F.when(words == F.col("size"), F.col("doc.text")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(GAPS_AND_WORD), F.lit(0)), F.lit(1), words.cast("int")), "")
-    )
-    return (
-        copies.select(
-            *[(text if c == "text" else F.col("doc")[c]).alias(c) for c in names],
-            position.alias("__position"),
-            F.col("repeat").alias("__repeat"),
-        )
-        .orderBy("__position", "doc_id", "__repeat")
-        .drop("__position", "__repeat")
+    copies = mix_plan(docs, seed, **schedule).select("doc", "target", "tilt", F.posexplode("starts").alias("repeat", "start"))
+    return copies.orderBy(training_time(F.col("start"), F.col("target"), F.col("tilt")), "doc.doc_id", "repeat").select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns]
     )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all documents takes of each, in order of their first training position."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    plan = mix_plan(docs)
-    position = F.when(F.col("taken") > 0, training_time(F.col("words_before"), F.col("target"), F.col("tilt")))
+    plan = mix_plan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    position = training_time(F.get("starts", F.lit(0)), F.col("target"), F.col("tilt"))
     return plan.select(
         F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", "taken", position.alias("position")
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")

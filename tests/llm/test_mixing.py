@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.llm import mixing
 from cadence.llm.mixing import mix_plan, mixed, training_time
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,8 +48,9 @@ def test_targets_and_words_taken(docs):
     for source, group in plan.groupby("source", dropna=False):
         key = None if source is None or source != source else source
         assert group.target.iloc[0] == pytest.approx(want[key])
-        assert abs(group.taken.sum() - want[key]) <= 1
-        assert (group.taken <= 3 * group.words).all()
+        # Whole documents only, so the target is met up to half a document.
+        assert abs(group.taken.sum() - want[key]) <= group.words.max() / 2
+        assert all(t in (0, w, 2 * w, 3 * w) for t, w in zip(group.taken, group.words))
 
 
 def test_mixed_rows_hold_the_words_taken(docs):
@@ -65,6 +67,22 @@ def test_mixed_rows_hold_the_words_taken(docs):
     assert rows == mixed(docs.repartition(3)).collect()
 
 
+def test_only_whole_texts_are_mixed(docs):
+    texts = {r.text for r in docs.collect()}
+    assert {r.text for r in mixed(docs).collect()} <= texts
+
+
+def test_many_ranges_and_very_long_texts(spark, monkeypatch):
+    rows = [(i, "w " * (1 + i % 50), "hot" if i % 3 else "b") for i in range(3000)] + [(-1, "long " * 200_000, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("_key", F.lit(1)).withColumn("starts", F.lit(2))
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 50)
+    plan = mix_plan(docs, keep=["source"]).groupBy("doc.source").agg(F.sum("taken"), F.first("target"), F.max("size")).collect()
+    assert len(plan) == 3
+    for source, taken, target, longest in plan:
+        assert abs(taken - target) <= (longest / 2 if source == "c" else 25)
+    assert mixed(docs).columns == docs.columns
+
+
 def test_training_time_inverts_the_demand(spark):
     df = spark.range(101).select((F.col("id") / 100.0).alias("t"))
     for tilt in (-0.5, 0.0, 0.5):
