@@ -60,6 +60,33 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert len(found - set(range(200))) <= 40
 
 
+def test_short_ordinary_names_are_left_alone(spark):
+    rng = random.Random(5)
+    words = "User Profile Image Upload Session Cache Index Handler Default Value Report Table Column Update Get Set".split()
+    names = set()
+    while len(names) < 1500:
+        name = "".join(rng.choices(words, k=rng.randrange(3, 6))) + str(rng.randrange(10))
+        if 20 <= len(name) <= 24:
+            names.add(name)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randrange(20, 25))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"call {x} now") for i, x in enumerate(keys + sorted(names))], "doc_id long, text string")
+    found = {r.doc_id for r in secrets(docs).where("size(found) > 0").collect()}
+    assert len([i for i in found if i >= 300]) < 1500 / 50
+    assert len([i for i in found if i < 300]) >= 270
+
+
+def test_a_short_key_in_a_long_path_is_found(spark):
+    rng = random.Random(6)
+    path = "assets/images2/" * 50
+    texts = [path + "".join(rng.choices(string.ascii_letters + string.digits, k=100)) + "/" + path for _ in range(30)] + [path * 2] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in secrets(docs).where("size(found) > 0").collect()} == set(range(30))
+
+
+def test_no_documents(spark):
+    assert secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_random_parts_of_long_strings_are_found(spark):
     rng = random.Random(3)
     key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
