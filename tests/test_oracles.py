@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import activity, baskets, cleaned, graphs, loads, pipeline, quality, rankings, sequences, star, warehouse
+from cadence.plans import activity, baskets, cleaned, demand, graphs, loads, pipeline, quality, rankings, sequences, star, warehouse
 from cadence.streaming import jobs as streams
 from cadence.streaming import log_load
 from tests.compare import assert_same_rows
@@ -39,6 +39,7 @@ CASES = [
     ("heavy_users_hourly", activity.heavy_users_hourly_job, activity.HEAVY_USERS_HOURLY_SQL),
     ("session_summary", activity.session_summary_job, activity.SESSION_SUMMARY_SQL),
     ("session_length_by_level", activity.session_length_by_level_job, activity.SESSION_LENGTH_BY_LEVEL_SQL),
+    ("peak_concurrent_listeners", demand.peak_concurrent_listeners_job, demand.PEAK_CONCURRENT_LISTENERS_SQL),
     ("one_fact_per_play", cleaned.one_fact_per_play_job, cleaned.ONE_FACT_PER_PLAY_SQL),
     ("user_profile_history", cleaned.user_profile_history_job, cleaned.USER_PROFILE_HISTORY_SQL),
     (
