@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cadence.plans import baskets, graphs, models
@@ -115,6 +116,16 @@ def test_upgrade_propensity_held_out_auc(sf01_log):
     assert auc >= 0.6
 
 
+@pytest.mark.parametrize("job", [models.churn_risk])
+def test_users_are_scored_after_rows_were_observed(spark, sf001, job):
+    # Loads count their rows in this way, in the session that later scores the users.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    scored = job(tables.listen_log(spark, sf001)).collect()
+    assert scored and all(0 <= r.score <= 1 for r in scored)
+
+
 def test_recommendations_are_unplayed(spark, sf001):
     log, cat = tables.listen_log(spark, sf001), tables.song_catalog(spark, sf001)
     recs = models.song_recommendations(log, cat)
