@@ -116,7 +116,7 @@ def test_upgrade_propensity_held_out_auc(sf01_log):
     assert auc >= 0.6
 
 
-@pytest.mark.parametrize("job", [models.churn_risk])
+@pytest.mark.parametrize("job", [models.churn_risk, models.upgrade_propensity])
 def test_users_are_scored_after_rows_were_observed(spark, sf001, job):
     # Loads count their rows in this way, in the session that later scores the users.
     seen = Observation()
