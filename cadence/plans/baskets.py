@@ -5,10 +5,11 @@ A session's basket is the set of distinct song_ids among its facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.facts import fact_counts
+from cadence.operators.overlap import most_similar_sets
 from cadence.plans.star import FACTS_CTE
 from cadence.session import checkpoint_root
 from cadence.sources import tables
@@ -66,35 +67,13 @@ def user_similarity(log: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame
     """Each user's ``k`` most similar users by Jaccard overlap of played artists."""
     sets = (
         fact_counts(log.where(F.col("userId").isNotNull()), catalog, ["userId"], ["artist_id"])
-        .select(F.col("userId").alias("user_id"), "artist_id")
+        .select(F.col("userId").cast("long").alias("owner"), F.col("artist_id").alias("item"))
         .distinct()
     )
-    # The sets feed the sizes and both sides of the overlap join: computed once.
+    # The sets are numbered and then compared: computed once.
     checkpoint_root(log.sparkSession)
-    sets = sets.checkpoint()
-    sizes = sets.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
-    a = sets.select(F.col("user_id").alias("u"), "artist_id")
-    b = sets.select(F.col("user_id").alias("v"), "artist_id")
-    overlap = (
-        a.join(b, "artist_id")
-        .where(F.col("u") != F.col("v"))
-        .groupBy("u", "v")
-        .agg(F.count(F.lit(1)).alias("inter"))
-    )
-    scored = (
-        overlap.join(sizes.select(F.col("user_id").alias("u"), F.col("size").alias("su")), "u")
-        .join(sizes.select(F.col("user_id").alias("v"), F.col("size").alias("sv")), "v")
-        .select(
-            "u",
-            "v",
-            (F.col("inter") / (F.col("su") + F.col("sv") - F.col("inter"))).cast("double").alias("similarity"),
-        )
-    )
-    w = Window.partitionBy("u").orderBy(F.col("similarity").desc(), F.col("v").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select(F.col("u").alias("user_id"), "rank", F.col("v").alias("other_user_id"), "similarity")
+    return most_similar_sets(sets.checkpoint(), k).select(
+        F.col("owner").cast("int").alias("user_id"), "rank", F.col("other").cast("int").alias("other_user_id"), "similarity"
     )
 
 
