@@ -16,6 +16,7 @@ from cadence.functions.timefn import epoch_ms_to_timestamp, iso_week, weekday_fl
 from cadence.operators.constraints import rule_violation_counts
 from cadence.operators.latest import latest_per_key
 from cadence.operators.facts import match_catalog, plays
+from cadence.operators.repeats import distinct_rows
 from cadence.schemas import (
     CATALOG_COLUMNS,
     LOG_COLUMNS,
@@ -36,7 +37,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def dedup_activity_log(log: DataFrame) -> DataFrame:
     """One row per distinct log row (all 18 columns, NULL equal to NULL)."""
-    return log.select(*LOG_COLUMNS).distinct()
+    return distinct_rows(log.select(*LOG_COLUMNS))
 
 
 def exact_duplicate_events(log: DataFrame) -> DataFrame:
