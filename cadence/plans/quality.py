@@ -16,7 +16,7 @@ from cadence.functions.timefn import epoch_ms_to_timestamp, iso_week, weekday_fl
 from cadence.operators.constraints import rule_violation_counts
 from cadence.operators.latest import latest_per_key
 from cadence.operators.facts import match_catalog, plays
-from cadence.operators.repeats import distinct_rows
+from cadence.operators.repeats import distinct_rows, split_repeats
 from cadence.schemas import (
     CATALOG_COLUMNS,
     LOG_COLUMNS,
@@ -42,8 +42,9 @@ def dedup_activity_log(log: DataFrame) -> DataFrame:
 
 def exact_duplicate_events(log: DataFrame) -> DataFrame:
     """Distinct log rows delivered two or more times, with their copy count."""
+    _, repeated = split_repeats(log.select(*LOG_COLUMNS))
     return (
-        log.groupBy(*LOG_COLUMNS)
+        repeated.groupBy(*LOG_COLUMNS)
         .agg(F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") >= 2)
         .select("session_id", "itemInSession", "ts", "page", "userId", "copies")
