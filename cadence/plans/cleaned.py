@@ -10,6 +10,7 @@ from cadence.functions.timefn import epoch_ms_to_timestamp
 from cadence.operators.chunks import ROWS_PER_CHUNK, neighbor_values
 from cadence.operators.facts import is_play, match_catalog
 from cadence.operators.nearest import match_nearest
+from cadence.operators.repeats import distinct_rows
 from cadence.operators.sequences import attribute_to_previous
 from cadence.plans.star import FACTS_CTE
 from cadence.schemas import USERS_COLUMNS
@@ -27,7 +28,7 @@ def one_fact_per_play(log: DataFrame, catalog: DataFrame) -> DataFrame:
     without surrounding white space.  Ties, and plays without a length, take the least
     (song_id, artist_id).  Plays without any record are left out; those without a user stay.
     """
-    plays = log.where(is_play()).distinct()
+    plays = distinct_rows(log.where(is_play()))
     asked = plays.select("song", "artist", "length").distinct()
     offered = catalog.select(
         F.col("title").alias("song"),
