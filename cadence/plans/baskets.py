@@ -33,18 +33,30 @@ def session_song_pairs(log: DataFrame, catalog: DataFrame, min_sessions: int = 3
     frequent = (
         baskets.groupBy("song_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_sessions)
-        .select("song_id")
+        .where((F.col("n") >= min_sessions) & F.col("song_id").isNotNull())
+        .select("song_id", F.monotonically_increasing_id().alias("song"))
+        .checkpoint()
     )
-    kept = baskets.join(frequent, "song_id", "left_semi")
-    a = kept.select("session_id", F.col("song_id").alias("song_a"))
-    b = kept.select("session_id", F.col("song_id").alias("song_b"))
-    pairs = a.join(b, "session_id").where(F.col("song_a") < F.col("song_b"))
-    return (
-        pairs.groupBy("song_a", "song_b")
+    # Pairs are many, so each is one number; those found often enough get their song_ids back.
+    # Spark's ids count from 2^33 times the partition; dealt out in turn they are small.
+    partition, place = F.shiftright("song", 33), F.col("song").bitwiseAND((1 << 33) - 1)
+    partitions = frequent.agg(F.coalesce(F.max(partition), F.lit(0)) + 1).first()[0]
+    frequent = frequent.select("song_id", (place * partitions + partition).alias("song"))
+    kept = baskets.join(frequent, "song_id").select("session_id", "song").repartition("session_id")
+    a = kept.withColumnRenamed("song", "x")
+    b = kept.withColumnRenamed("song", "y")
+    pairs = (
+        a.join(b, "session_id")
+        .where(F.col("x") < F.col("y"))
+        .groupBy((F.shiftleft("x", 32) + F.col("y")).alias("pair"))
         .agg(F.count(F.lit(1)).cast("long").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
+        .select(F.shiftright("pair", 32).alias("x"), F.col("pair").bitwiseAND((1 << 32) - 1).alias("y"), "sessions")
     )
+    named = pairs.join(frequent.select(F.col("song").alias("x"), F.col("song_id").alias("s")), "x").join(
+        frequent.select(F.col("song").alias("y"), F.col("song_id").alias("t")), "y"
+    )
+    return named.select(F.least("s", "t").alias("song_a"), F.greatest("s", "t").alias("song_b"), "sessions")
 
 
 def frequent_song_sets(log: DataFrame, catalog: DataFrame, min_support: float = 0.01) -> DataFrame:
