@@ -265,10 +265,17 @@ def erase_users(store: TableStore, users: DataFrame) -> DataFrame:
     before = store.records(ALL_TABLES)
     stored = store.snapshot(ALL_TABLES)
     new: dict[str, dict] = {}
-    for name, key in USER_KEYS.items():
-        gone = users.select(F.col("user_id").alias(key))
-        if not stored[name].join(gone, key, "left_semi").isEmpty():
-            new[name] = store.stage_again(name, stored[name].join(gone, key, "left_anti").select(*stored[name].columns))
+    # Once held, the users have a known size: as long as they are few, the tables needn't be shuffled to meet them.
+    users = users.select("user_id").distinct().persist()
+    try:
+        users.count()
+        for name, key in USER_KEYS.items():
+            gone = users.select(F.col("user_id").alias(key))
+            if not stored[name].join(gone, key, "left_semi").isEmpty():
+                left = stored[name].join(gone, key, "left_anti").select(*stored[name].columns)
+                new[name] = store.stage_again(name, left, in_layout=True)
+    finally:
+        users.unpersist()
     if "songplays" in new:
         left = store.spark.read.schema("start_time timestamp_ntz").parquet(new["songplays"]["path"]).distinct()
         new["time"] = store.stage_again("time", stored["time"].join(left, "start_time", "left_semi"))

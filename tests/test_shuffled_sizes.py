@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import pytest
+
 from cadence.plans.baskets import session_song_pairs
+from cadence.sources.store import TableStore
 
 
 def _plan(df) -> str:
@@ -22,3 +25,23 @@ def test_song_pairs_are_counted_as_numbers(spark):
     held = {(a, b): sum(a in s and b in s for s in baskets.values()) for a, b in combinations(range(9), 2)}
     assert sorted(map(tuple, got.collect())) == sorted((f"S{a}", f"S{b}", n) for (a, b), n in held.items() if n >= 3)
     assert "Exchange hashpartitioning" in _plan(got) and "hashpartitioning(song_a" not in _plan(got)
+
+
+@pytest.mark.parametrize("layout", [{"bucket_by": "song", "sort_by": "at"}, {"slice_by": "song"}])
+def test_rows_already_in_their_layout_are_not_shuffled(spark, tmp_path, layout):
+    store = TableStore(spark, str(tmp_path / "s"), buckets=3)
+    plays = store.write("plays", spark.range(60).selectExpr("id % 11 AS song", "60 - id AS at"), **layout)
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "write the table again")
+    try:
+        new = store.stage("plays", plays.where("at > 20"), in_layout=True, **layout)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(str(tmp_path))]
+    assert stages and set(stages) == {1}
+    store.switch(new)
+    kept = store.read("plays")
+    assert sorted(map(tuple, kept.collect())) == sorted((i % 11, 60 - i) for i in range(40))
+    # Readers that rely on the layout find every row too.
+    assert {r.song: r["count"] for r in kept.groupBy("song").count().collect()} == {s: len(range(s, 40, 11)) for s in range(11)}
