@@ -24,6 +24,16 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df
 
 
+def _by_node(df: DataFrame, node: str) -> DataFrame:
+    """The rows hashed to tasks, and sorted, by a node.
+
+    Two tables placed so meet where they are: joining them in every round takes no broadcast,
+    which would pass all nodes through the driver each time, and no shuffle of the edges.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, node).sortWithinPartitions(node)
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -37,44 +47,48 @@ def pagerank(
     rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u,v)/out(u) + dangling/N).
     Iterates until the L1 change is below ``tol``.
     """
-    n = nodes.count()
+    checkpoint_root(nodes.sparkSession)
+    # Numbers stand for the ids, which may be long texts, while ranks are passed on.
+    numbered = nodes.select("id", F.monotonically_increasing_id().alias("node")).checkpoint()
+    n = numbered.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    links = _cut(links, 0)
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("id").join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    )
-    ranks = _cut(ranks, 0)
+    number = lambda end, name: numbered.select(F.col("id").alias(end), F.col("node").alias(name)).hint("merge")
+    edges = _by_node(edges.join(number("src", "node"), "src").select("node", "dst", "w"), "node").checkpoint()
+    out = edges.groupBy("node").agg(F.sum("w").alias("out"))
+    links = edges.join(out.hint("merge"), "node").join(number("dst", "to"), "dst")
+    links = _by_node(links.select("node", "to", (F.col("w") / F.col("out")).alias("p")), "node").checkpoint()
+    ranks = _by_node(numbered.select("node"), "node").join(out.hint("merge"), "node", "left")
+    ranks = ranks.select("node", F.col("out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.select(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    held = None
     for i in range(1, max_iter + 1):
         contrib = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst")
+            links.join(ranks.select("node", "rank").hint("merge"), "node")
+            .groupBy(F.col("to").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id",
+        new = ranks.join(contrib.hint("merge"), "node", "left").select(
+            "node",
             "has_out",
             (
                 F.lit((1.0 - damping) / n)
                 + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
             ).alias("rank"),
             F.col("rank").alias("_old"),
-        )
-        new = _cut(new, i) if i % CHECKPOINT_EVERY == 0 else new.cache()
+        ).persist()
         # One action per round: the L1 change and the next round's dangling mass.
         delta, dangling = new.select(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))),
         ).first()
         delta, dangling = delta or 0.0, dangling or 0.0
-        ranks = new.drop("_old")
+        if held is not None:
+            held.unpersist()
+        held, ranks = new, _cut(new.drop("_old"), i)
         if delta < tol:
             break
-    return ranks.select("id", "rank")
+    return numbered.join(ranks.hint("merge"), "node").select("id", "rank")
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -135,17 +149,17 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) ->
     both = edges.select("a", "b", "w").unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")
     )
-    both = _cut(both.groupBy("a", "b").agg(F.sum("w").alias("w")), 0)
-    labels = _cut(nodes.select("id", F.col("id").alias("label")), 0)
+    both = _cut(_by_node(both.groupBy("a", "b").agg(F.sum("w").alias("w")), "b"), 0)
+    labels = _cut(_by_node(nodes.select("id", F.col("id").alias("label")), "id"), 0)
     best = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("offer").asc())
     for i in range(1, max_iter + 1):
         scores = (
-            both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("offer")), "b")
+            both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("offer")).hint("merge"), "b")
             .groupBy(F.col("a").alias("id"), "offer")
             .agg(F.sum("w").alias("score"))
         )
         chosen = scores.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("id", "offer")
-        new = labels.join(chosen, "id", "left").select(
+        new = labels.join(chosen.hint("merge"), "id", "left").select(
             "id", F.coalesce("offer", "label").alias("label"), F.col("label").alias("_old")
         )
         new = _cut(new, i) if i % CHECKPOINT_EVERY == 0 else new.cache()

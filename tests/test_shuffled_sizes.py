@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from cadence.operators.graph import label_propagation, pagerank
 from cadence.plans.baskets import session_song_pairs
 from cadence.sources.store import TableStore
 
@@ -27,6 +28,17 @@ def test_song_pairs_are_counted_as_numbers(spark):
     assert "Exchange hashpartitioning" in _plan(got) and "hashpartitioning(song_a" not in _plan(got)
 
 
+def test_graph_rounds_broadcast_no_nodes(spark):
+    nodes = spark.createDataFrame([(f"artist {n}",) for n in range(7)], "id string")
+    pairs = [(f"artist {a}", f"artist {b}", w) for a, b, w in [(0, 1, 3), (1, 2, 1), (2, 0, 1), (3, 4, 2), (4, 5, 9)]]
+    ranks = pagerank(nodes, spark.createDataFrame(pairs, "src string, dst string, w long"), max_iter=3)
+    groups = label_propagation(nodes, spark.createDataFrame(pairs, "a string, b string, w long"), max_iter=3)
+    assert sum(r.rank for r in ranks.collect()) == pytest.approx(1)
+    for found in ranks, groups:
+        assert sorted(r.id for r in found.collect()) == [f"artist {n}" for n in range(7)]
+        assert "SortMergeJoin" in _plan(found) and "Broadcast" not in _plan(found)
+
+
 @pytest.mark.parametrize("layout", [{"bucket_by": "song", "sort_by": "at"}, {"slice_by": "song"}])
 def test_rows_already_in_their_layout_are_not_shuffled(spark, tmp_path, layout):
     store = TableStore(spark, str(tmp_path / "s"), buckets=3)
