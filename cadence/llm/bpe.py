@@ -13,10 +13,12 @@ import hashlib
 import json
 import os
 import re
+import struct
 import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,24 +119,25 @@ class Encoder:
         Words decode on their own, so each is decoded once and remembered.
         """
         split = [(t or b"").split() for t in texts]
-        self.learn(split)
-        for word in set().union(*split).difference(self.decoded):
+        for word in self.learn(split).difference(self.decoded):
             self.decoded[word] = self.merger.decode(np.frombuffer(self.known[word], "<u4"))
         for words in split:
             # A word without any token leaves no blank behind.
             yield b"".join(map(self.known.__getitem__, words)), b" ".join(filter(None, map(self.decoded.__getitem__, words)))
 
-    def learn(self, split: list[list[bytes]]) -> None:
-        """Encode the words that aren't remembered yet."""
+    def learn(self, split: list[list[bytes]]) -> set[bytes]:
+        """Encode the words that aren't remembered yet; returns all words of the texts."""
+        words = set().union(*split)
         if len(self.known) > self.remember:
-            self.known.clear()
-            self.decoded.clear()
-        new = list(set().union(*split).difference(self.known))
+            # Of too many words those stay that just occurred again: they are the frequent ones.
+            self.known, self.decoded = ({w: of[w] for w in words.intersection(of)} for of in (self.known, self.decoded))
+        new = list(words.difference(self.known))
         ranks = self.lexicon.ranks(new).tolist()
         self.known.update((w, self.lexicon.ids(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
         unseen = [w for w, r in zip(new, ranks) if r < 0]
         for word, ids in zip(unseen, self.merger.encode_all([w.decode() for w in unseen])):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return words
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -181,6 +184,14 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
     return names
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, lexicon: str) -> Encoder:
+    """The encoder of a worker, which keeps it with its remembered words for its later tasks."""
+    with open(SparkFiles.get(vocabulary), encoding="utf-8") as file:
+        merger = Merger(file.read())
+    return Encoder(merger, Lexicon(SparkFiles.get(lexicon)))
+
+
 def _encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int, outputs: Callable, schema: str) -> DataFrame:
     """Apply ``outputs``, from an encoder and texts to named columns, to every row; its other columns are kept."""
     spark = docs.sparkSession
@@ -191,9 +202,7 @@ def _encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int, outputs:
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(names[0]), encoding="utf-8") as file:
-            merger = Merger(file.read())
-        encoder = Encoder(merger, Lexicon(SparkFiles.get(names[1])))
+        encoder = _encoder(*names)
         for part, texts in text_batches(batches):
             yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | outputs(encoder, texts))
 

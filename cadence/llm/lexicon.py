@@ -34,9 +34,7 @@ class Lexicon:
         if not self.words or not len(words):
             return result
         live = np.flatnonzero((sizes > 0) & (sizes <= self.longest))
-        letters = np.zeros((len(live), self.longest), np.uint8)
-        for row, i in enumerate(live):
-            letters[row, : sizes[i]] = np.frombuffer(words[i], np.uint8)
+        letters = np.array([words[i] for i in live.tolist()], f"S{self.longest}").view(np.uint8).reshape(len(live), self.longest)
         state, rank = np.zeros(len(live), np.int64), np.zeros(len(live), np.int64)
         for step in range(self.longest):
             ended = sizes[live] == step

@@ -64,6 +64,17 @@ def test_any_text_encodes_as_the_library_does(encoder, library, text):
     assert got == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_occur_again_stay_remembered(encoder, library):
+    small = Encoder(encoder.merger, encoder.lexicon, remember=2)
+    list(small.round_trip([b"the rare words", b"the others"]))
+    the = small.known[b"the"], small.decoded[b"the"]
+    ids, text = next(small.round_trip([b"the next"]))
+    want = library.encode("the next", add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == want and text.decode() == library.decode(want, skip_special_tokens=False)
+    assert small.known.keys() == small.decoded.keys() == {b"the", b"next"}
+    assert small.known[b"the"] is the[0] and small.decoded[b"the"] is the[1]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.sets(st.binary(min_size=1, max_size=6), max_size=40), st.lists(st.binary(max_size=7), max_size=40))
 def test_lexicon_holds_exactly_its_words(tmp_path_factory, words, others):
