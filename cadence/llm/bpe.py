@@ -37,7 +37,52 @@ LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 32
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PIECES = 300_000
-MARK = "\x01"
+
+# Rules of vocabularies whose words ``PIECES`` splits as the library does, much faster.
+USUAL_RULES = [
+    {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+]
+# Plain text is ASCII and letters that have one lower-case form and join with no neighbour, so
+# all bytes of a plain word above 127 belong to letters.
+NOT_PLAIN = "[^\x00-\x7fÀ-ÖØ-öø-ÿĀ-įı-ňŊ-žА-я]"
+# The vocabulary writes each byte as one letter: printable ones as they are, others from 256 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN_BYTES)}
+PIECES = re.compile(rb"[a-z\x80-\xff]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^a-z0-9\x80-\xff]+")
+
+
+class Pieces(dict):
+    """Ids of each plain piece, merged when first asked for and remembered for as many as ``limit``."""
+
+    def __init__(self, model, limit: int = REMEMBERED_PIECES):
+        super().__init__()
+        self.model, self.limit = model, limit
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        ids = [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
+        self[piece] = value = struct.pack(f"<{len(ids)}I", *ids)
+        return value
 
 
 class Merger:
@@ -51,52 +96,31 @@ class Merger:
         library = Tokenizer.from_str(vocabulary)
         self.normalizer, self.splitter, self.model = library.normalizer, library.pre_tokenizer, library.model
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
-        # "word", "Word," and "WORD!" differ but share a piece, so pieces are remembered too.
-        self.merged: dict[str, list[int]] = {}
         self.tokens = {i: t.encode() for t, i in (content["model"]["vocab"] | self.added).items()}
-        self.mark = self.split(MARK)[0]
         longest_first = sorted(self.added, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
-
-    def split(self, text: str) -> list[str]:
-        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
-
-    def merge(self, piece: str) -> list[int]:
-        if (ids := self.merged.get(piece)) is None:
-            if len(self.merged) >= REMEMBERED_PIECES:
-                self.merged.clear()
-            ids = self.merged[piece] = [t.id for t in self.model.tokenize(piece)]
-        return ids
-
-    def encode(self, word: str) -> list[int]:
-        """Ids of a text without white space around it."""
+        # What the pattern of pieces can't split: any word, if the vocabulary has other rules.
+        usual = [content["normalizer"], content["pre_tokenizer"]] == USUAL_RULES
+        self.unusual = re.compile("|".join([NOT_PLAIN, *map(re.escape, longest_first)]) if usual else "")
+        # "word", "Word," and "WORD!" differ but share a piece, so pieces are remembered.
+        self.merged = Pieces(self.model)
+
+    def encode(self, word: bytes) -> bytes:
+        """Ids of a text without white space around it, as little-endian unsigned 32-bit integers."""
+        text = word.decode()
+        if not self.unusual.search(text):
+            return b"".join(map(self.merged.__getitem__, PIECES.findall(text.lower().encode())))
         ids: list[int] = []
-        for i, part in enumerate(self.specials.split(word) if self.specials else [word]):
+        for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if i % 2:
                 ids.append(self.added[part])
             elif part:
-                ids += [x for piece in self.split(part) for x in self.merge(piece)]
-        return ids
-
-    def encode_all(self, words: list[str]) -> Iterator[list[int]]:
-        """``encode`` for many words, which are split in one go with a mark between them."""
-        for start in range(0, len(words), 200):
-            some = words[start : start + 200]
-            text = f" {MARK} ".join(some)
-            if text.count(MARK) >= len(some) or self.specials and self.specials.search(text):
-                yield from map(self.encode, some)
-                continue
-            ids: list[int] = []
-            for piece in self.split(text):
-                if piece == self.mark:
-                    yield ids
-                    ids = []
-                else:
-                    ids += self.merge(piece)
-            yield ids
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b" ".join(map(self.tokens.__getitem__, ids.tolist()))
+                pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))
+                ids += [t.id for piece, _ in pieces for t in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def decode(self, ids: bytes) -> bytes:
+        return b" ".join(map(self.tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
 
 
 class Encoder:
@@ -105,7 +129,9 @@ class Encoder:
     def __init__(self, merger: Merger, lexicon: Lexicon, remember: int = REMEMBERED_WORDS):
         self.merger, self.lexicon, self.remember = merger, lexicon, remember
         self.known: dict[bytes, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
+        # With the text, the ids once more, so that one look-up gives both.
+        self.decoded: dict[bytes, tuple[bytes, bytes]] = {}
+        self.latest: set[bytes] = set()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -120,23 +146,31 @@ class Encoder:
         """
         split = [(t or b"").split() for t in texts]
         for word in self.learn(split).difference(self.decoded):
-            self.decoded[word] = self.merger.decode(np.frombuffer(self.known[word], "<u4"))
+            self.decoded[word] = (ids := self.known[word]), self.merger.decode(ids)
         for words in split:
+            pairs = list(map(self.decoded.__getitem__, words))
             # A word without any token leaves no blank behind.
-            yield b"".join(map(self.known.__getitem__, words)), b" ".join(filter(None, map(self.decoded.__getitem__, words)))
+            yield b"".join([ids for ids, _ in pairs]), b" ".join([text for _, text in pairs if text])
+
+    def forget(self, words: set[bytes]) -> None:
+        """Drop all remembered words but the given ones: of those that just occurred again, most are frequent."""
+        self.known, self.decoded = ({w: of[w] for w in words.intersection(of)} for of in (self.known, self.decoded))
+
+    def release(self) -> None:
+        """Give memory back at the end of a task, for the worker may live on for other work."""
+        self.forget(self.latest)
+        self.merger.merged.clear()
 
     def learn(self, split: list[list[bytes]]) -> set[bytes]:
         """Encode the words that aren't remembered yet; returns all words of the texts."""
         words = set().union(*split)
         if len(self.known) > self.remember:
-            # Of too many words those stay that just occurred again: they are the frequent ones.
-            self.known, self.decoded = ({w: of[w] for w in words.intersection(of)} for of in (self.known, self.decoded))
+            self.forget(words)
+        self.latest = words
         new = list(words.difference(self.known))
         ranks = self.lexicon.ranks(new).tolist()
         self.known.update((w, self.lexicon.ids(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
-        unseen = [w for w, r in zip(new, ranks) if r < 0]
-        for word, ids in zip(unseen, self.merger.encode_all([w.decode() for w in unseen])):
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.known.update((w, self.merger.encode(w)) for w, r in zip(new, ranks) if r < 0)
         return words
 
 
@@ -178,7 +212,7 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
     names = tuple(f"{kind}-{uuid.uuid4().hex[:12]}" for kind in ("vocabulary", "lexicon"))
     with open(os.path.join(folder, names[0]), "w", encoding="utf-8") as file:
         file.write(vocabulary)
-    write_lexicon({w: np.array(merger.encode(w.decode()), "<u4") for w in words}, os.path.join(folder, names[1]))
+    write_lexicon({w: np.frombuffer(merger.encode(w), "<u4") for w in words}, os.path.join(folder, names[1]))
     for name in names:
         spark.sparkContext.addFile(os.path.join(folder, name))
     return names
@@ -186,7 +220,7 @@ def _ship(spark: SparkSession, vocabulary: str, words: list[bytes]) -> tuple[str
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str, lexicon: str) -> Encoder:
-    """The encoder of a worker, which keeps it with its remembered words for its later tasks."""
+    """The encoder of a worker, which keeps it with some frequent words for its later tasks."""
     with open(SparkFiles.get(vocabulary), encoding="utf-8") as file:
         merger = Merger(file.read())
     return Encoder(merger, Lexicon(SparkFiles.get(lexicon)))
@@ -205,6 +239,7 @@ def _encode(docs: DataFrame, vocabulary_file: str, lexicon_words: int, outputs:
         encoder = _encoder(*names)
         for part, texts in text_batches(batches):
             yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | outputs(encoder, texts))
+        encoder.release()
 
     return docs.mapInArrow(run, ", ".join([f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept] + [schema]))
 

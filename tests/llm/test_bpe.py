@@ -75,6 +75,25 @@ def test_words_that_occur_again_stay_remembered(encoder, library):
     assert small.known[b"the"] is the[0] and small.decoded[b"the"] is the[1]
 
 
+def test_plain_words_are_split_as_the_library_does(encoder, library):
+    letters = [chr(c) for c in range(0x21, 0x460) if not chr(c).isspace()]
+    words = [f"{a}{c}{b}" for c in letters for a, b in (("", ""), ("x", "Y"), ("'", "s"), ("4", "4"), ("!", "?"), ("É", "ß"))]
+    words += ["'tis", "we'll", "WE'RE", "o''d", "!'s", "Ünïcode's", "x<|endoftext|>y", "e\u0301", "\x1cx\x7f"]
+    for word in words:
+        assert np.frombuffer(encoder.merger.encode(word.encode()), "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+    # Plain words never reach the slow rules of the library.
+    assert [w for w in ("Größe,", "WORLD!", "l'été", "Привет") if encoder.merger.unusual.search(w)] == []
+
+
+def test_a_released_encoder_keeps_only_words_of_the_last_texts(encoder):
+    own = Encoder(encoder.merger, encoder.lexicon)
+    first = list(own.round_trip([b"many words of old texts", b"the end"]))
+    list(own.round_trip([b"the end"]))
+    own.release()
+    assert own.known.keys() == own.decoded.keys() == {b"the", b"end"} and not own.merger.merged
+    assert list(own.round_trip([b"many words of old texts", b"the end"])) == first
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.sets(st.binary(min_size=1, max_size=6), max_size=40), st.lists(st.binary(max_size=7), max_size=40))
 def test_lexicon_holds_exactly_its_words(tmp_path_factory, words, others):
