@@ -39,6 +39,7 @@ TRAINING_ROWS = 20_000
 MIN_Z = 5.0
 MAX_CUES = 2_000
 L2 = 0.02
+BLOCK = 1_000
 FAIRNESS = 10.0
 REJECT_AT = 0.7
 
@@ -150,7 +151,7 @@ def _fit_cases(vocabulary: list[str], cases: list, toxic: int, clean: int, fairn
     x, other, y, n = [], [], [], []
 
     def features(words: list[str] | None) -> np.ndarray:
-        row = np.zeros(len(vocabulary) + 2)
+        row = np.zeros(len(vocabulary) + 2, np.int8)
         row[[at[w] for w in words or ()]] = 1
         row[-2] = any(w not in SWAPS for w in words or ())
         row[-1] = 1
@@ -170,17 +171,26 @@ def _fit_cases(vocabulary: list[str], cases: list, toxic: int, clean: int, fairn
             n.append(count)
     x, y, n = np.array(x), np.array(y, float), np.array(n, float)
     change = x - np.array(other)
+    # Bytes hold all cases; only a block of them at a time becomes wide numbers.
+    blocks = [slice(i, i + BLOCK) for i in range(0, len(n), BLOCK)]
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return np.concatenate([x[b].astype(float) @ w for b in blocks])
+
+    def products(of: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return sum((wide * weights[b, None]).T @ wide for b in blocks for wide in [of[b].astype(float)])
+
     ridge = np.full(x.shape[1], L2)
     ridge[-1] = 1e-6
     # Newton steps on: log loss + ridge + fairness * squared change of the score under swaps.
-    penalty = np.diag(ridge) + fairness * (change * n[:, None]).T @ change
+    penalty = np.diag(ridge) + fairness * products(change, n)
     w = np.zeros(x.shape[1])
     w[-1] = np.log(toxic / clean)
-    loss = lambda w: float(n @ np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)) + 0.5 * w @ penalty @ w)
+    loss = lambda w: float(n @ np.logaddexp(0, np.where(y > 0, -1, 1) * scores(w)) + 0.5 * w @ penalty @ w)
     for _ in range(100):
-        p = 1 / (1 + np.exp(-x @ w))
-        gradient = x.T @ (n * (p - y)) + penalty @ w
-        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + penalty, gradient)
+        p = 1 / (1 + np.exp(-scores(w)))
+        gradient = sum(x[b].astype(float).T @ (n * (p - y))[b] for b in blocks) + penalty @ w
+        step = np.linalg.solve(products(x, n * p * (1 - p)) + penalty, gradient)
         size = 1.0
         while size > 1e-6 and loss(w - size * step) > loss(w):
             size /= 2

@@ -19,7 +19,7 @@ FOLD = np.uint64(0xD6E8FEB86659FD93)
 class WordHashes(dict):
     """64-bit hash of each word, remembered for as many words as ``limit``."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

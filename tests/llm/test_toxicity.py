@@ -6,9 +6,12 @@ The insults in these texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
+from collections import namedtuple
 
 import pytest
 
+from cadence.llm import toxicity
 from cadence.llm.toxicity import corpus_model, document_toxicity, fit, keep_clean, score
 from cadence.sources.tables import read_table
 
@@ -87,3 +90,16 @@ def test_held_out_documents(spark):
     assert sum(r.toxic for r in predicted) > 0.95 * len(predicted)
     assert len(predicted) > 0.7 * sum(r.toxic for r in rows)
     assert corpus_model(spark, folder) == corpus_model(spark, folder)
+
+
+def test_fitting_many_cases_takes_little_memory():
+    rng, vocabulary = random.Random(5), [f"w{i}" for i in range(1_000)]
+    Case = namedtuple("Case", "a b toxic n")
+    cases = [Case(rng.sample(vocabulary[i % 2 * 400 :], 5), None, i % 2, 1) for i in range(8_000)]
+    tracemalloc.start()
+    model = toxicity._fit_cases(vocabulary, cases, 4_000, 4_000, 10.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights["w10"] < 0 < model.weights["w990"]
+    # As wide numbers the cases take 64 MB, and each step would copy them.
+    assert peak < 100e6
